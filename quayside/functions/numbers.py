@@ -28,8 +28,8 @@ def decimal_mean(total: Column, count: Column, digits: int = 2) -> Column:
 
 def money_text(amount: Column, prefix: str = "R$ ") -> Column:
     """Money as text: prefix, optional minus sign, two decimals, no grouping."""
-    rounded = F.round(amount.cast("decimal(38,10)"), 2)
-    return F.when(amount.isNotNull(), F.concat(F.lit(prefix), F.format_string("%.2f", rounded)))
+    cents = F.round(amount.cast("decimal(38,10)"), 2).cast("decimal(38,2)")
+    return F.when(amount.isNotNull(), F.concat(F.lit(prefix), cents.cast("string")))
 
 
 def abs_gap(a: Column, b: Column, digits: int = 2) -> Column:
