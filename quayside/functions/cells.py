@@ -106,7 +106,12 @@ def try_convert(v: Column, type_name: str) -> Column:
 
 
 def convert_or_fail(v: Column, type_name: str, where: Column) -> Column:
-    """Convert a cell, raising an error that names ``where`` when it cannot."""
+    """Convert a cell, raising an error that names ``where`` when it cannot.
+
+    Like an ANSI cast, the check runs wherever Spark evaluates the
+    expression; restrict rows with filters on the raw text, before the
+    conversion, rather than on the converted value.
+    """
     converted = try_convert(v, type_name)
     if type_name == "string":
         return converted
