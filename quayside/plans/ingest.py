@@ -151,7 +151,10 @@ def raw_file(lines: DataFrame, file_name: str) -> DataFrame:
     return CL.file_rows(lines, file_name, normalize=False)
 
 
-def _typed_select(data: DataFrame, names: list[str], types: dict[str, str], file_name: str) -> list:
+def typed_select(data: DataFrame, names: list[str], types: dict[str, str], file_name: str) -> list:
+    """Typed columns for parsed data lines: each cell trimmed, blank to null
+    and converted to its column's type; a ragged line or a value that does
+    not convert raises, naming the file, line and column."""
     width = len(names)
     where = F.concat(F.lit(f"{file_name} line "), F.col("line_no").cast("string"))
     out = []
@@ -176,7 +179,7 @@ def cast_file(lines: DataFrame, file_name: str) -> DataFrame:
     names = CL.header_of(lines, file_name)
     types = schema_of(lines, file_name)
     data = CL.data_lines(lines.where(F.col("file_name") == F.lit(file_name)))
-    return data.select(*_typed_select(data, names, types, file_name))
+    return data.select(*typed_select(data, names, types, file_name))
 
 
 def parse_dates(lines: DataFrame, file_name: str = DATE_FILE, column: str = DATE_COLUMN) -> DataFrame:
@@ -258,7 +261,7 @@ def load_folder(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame
     parsed = spark.read.parquet(staging)
     for h in sorted(heads, key=lambda h: h.file_name):
         data = parsed.where(F.col("file_name") == F.lit(h.file_name))
-        typed = data.select(*_typed_select(data, list(h.header), types[h.file_name], h.file_name))
+        typed = data.select(*typed_select(data, list(h.header), types[h.file_name], h.file_name))
         typed.write.parquet(staged.table_path(run, h.table_name))
     source = {r.file_name: r["count"] for r in parsed.groupBy("file_name").count().collect()}
     loaded = [spark.read.parquet(staged.table_path(run, h.table_name))
