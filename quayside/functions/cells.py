@@ -17,7 +17,7 @@ idempotent, so it runs as a ``bit_or`` aggregate with map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 INTEGER, BIGINT, NUMERIC, TIMESTAMP, TEXT = "INTEGER", "BIGINT", "NUMERIC", "TIMESTAMP", "TEXT"
 
@@ -25,22 +25,52 @@ INTEGER, BIGINT, NUMERIC, TIMESTAMP, TEXT = "INTEGER", "BIGINT", "NUMERIC", "TIM
 TYPE_BITS = {INTEGER: 1, BIGINT: 2, NUMERIC: 4, TIMESTAMP: 8, TEXT: 16}
 
 _WS = r"[\p{IsWhite_Space}\x{1c}-\x{1f}]"
-_INT_RE = r"^-?[0-9]+$"
-_NUM_RE = r"^-?[0-9]+\.[0-9]+$"
 _TS_RE = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}({_WS}[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?$"
 _INT32_MAX = 2147483647
 _INT64_MAX = 9223372036854775807
 
 
-def cell_type(v: Column) -> Column:
-    """Cell type name of a trimmed cell; null for a null (blank) cell."""
-    is_int = v.rlike(_INT_RE)
-    magnitude = F.regexp_extract(v, r"^-?([0-9]+)$", 1).try_cast("decimal(38,0)")
+_NUMBER_RE = r"^-?([0-9]+)(?:\.([0-9]+))?$"
+
+
+def _number_parts(v: Column) -> tuple[Column, Column]:
+    """Integer and fraction digits of a number-shaped cell ('' when absent)."""
+    return F.regexp_extract(v, _NUMBER_RE, 1), F.regexp_extract(v, _NUMBER_RE, 2)
+
+
+def _fits(digits: Column, limit: int) -> Column:
+    """True when the unsigned digit string (leading zeros allowed) is <= limit.
+
+    Compared as strings of significant digits, so 44-digit keys never go
+    through a numeric cast.
+    """
+    sig = F.ltrim(digits, F.lit("0"))
+    top = str(limit)
+    return (F.length(sig) < F.lit(len(top))) | ((F.length(sig) == F.lit(len(top))) & (sig <= F.lit(top)))
+
+
+def with_number_parts(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``num_int`` and ``num_frac``: the digit groups of a number-shaped
+    cell ('' when absent), computed once per cell in their own projection."""
+    whole, frac = _number_parts(F.col(value))
+    return df.withColumn("num_int", whole).withColumn("num_frac", frac)
+
+
+def cell_type(v: Column, whole: Column | None = None, frac: Column | None = None) -> Column:
+    """Cell type name of a trimmed cell; null for a null (blank) cell.
+
+    ``whole`` and ``frac`` may be passed in from :func:`with_number_parts`
+    so the number pattern is matched once per cell.
+    """
+    if whole is None or frac is None:
+        whole, frac = _number_parts(v)
+    is_number = whole != F.lit("")
+    is_int = is_number & (frac == F.lit("")) & ~v.contains(".")
     return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(is_int & (magnitude <= F.lit(_INT32_MAX)), F.lit(INTEGER))
-            .when(is_int & (magnitude <= F.lit(_INT64_MAX).cast("decimal(38,0)")), F.lit(BIGINT))
+            .when(is_int & _fits(whole, _INT32_MAX), F.lit(INTEGER))
+            .when(is_int & _fits(whole, _INT64_MAX), F.lit(BIGINT))
             .when(is_int, F.lit(TEXT))
-            .when(v.rlike(_NUM_RE), F.lit(NUMERIC))
+            .when(is_number, F.lit(NUMERIC))
             .when(v.rlike(_TS_RE), F.lit(TIMESTAMP))
             .otherwise(F.lit(TEXT)))
 
@@ -66,16 +96,17 @@ def merged_type(bits: Column) -> Column:
             .otherwise(F.lit(INTEGER)))
 
 
-def integer_digits(v: Column) -> Column:
+def integer_digits(v: Column, whole: Column | None = None) -> Column:
     """Significant digits before the decimal point of a number-shaped cell."""
-    whole = F.regexp_extract(v, r"^-?([0-9]+)(\.[0-9]+)?$", 1)
-    sig = F.regexp_replace(whole, r"^0+", "")
-    return F.when(whole != F.lit(""), F.greatest(F.length(sig), F.lit(1)))
+    if whole is None:
+        whole, _ = _number_parts(v)
+    return F.when(whole != F.lit(""), F.greatest(F.length(F.ltrim(whole, F.lit("0"))), F.lit(1)))
 
 
-def fraction_digits(v: Column) -> Column:
+def fraction_digits(v: Column, frac: Column | None = None) -> Column:
     """Digits after the decimal point of a NUMERIC-shaped cell."""
-    frac = F.regexp_extract(v, r"^-?[0-9]+\.([0-9]+)$", 1)
+    if frac is None:
+        _, frac = _number_parts(v)
     return F.when(frac != F.lit(""), F.length(frac))
 
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-#: Every Unicode white-space character plus the ASCII separators 0x1C-0x1F,
-#: which Python's ``str.strip`` also removes.
-_WS = r"[\p{IsWhite_Space}\x{1c}-\x{1f}]"
-_EDGE_WS = rf"^{_WS}+|{_WS}+$"
+#: The characters trimmed from cells: every character Python's
+#: ``str.isspace`` accepts (Unicode white space plus the ASCII separators
+#: 0x1C-0x1F), derived from that rule rather than listed by hand.
+WHITESPACE = "".join(chr(i) for i in range(0x3001) if chr(i).isspace())
 
 #: One cell after a leading comma: a quoted cell ending at a comma or the end
 #: of the line, or else any run of non-comma characters.
@@ -23,7 +23,7 @@ _CELL = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 def trim_all(c: Column) -> Column:
     """Remove leading and trailing white space of every Unicode kind."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column) -> Column:

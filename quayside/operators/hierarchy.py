@@ -1,40 +1,38 @@
 """Parent-pointer hierarchies: ancestors at any depth and subtree rollups.
 
-The closure (every node with every ancestor and its distance) is built by
-pointer doubling: each round joins the current ancestor pairs with
-themselves, doubling the path length covered, so a chain of depth ``d``
-needs about ``log2 d`` rounds.  A parent id that is not a node ends a chain,
-as does a null parent; a cycle stops when no new pair appears.
+The closure (every node with each of its ancestors and the distance) is one
+recursive query: each step extends the paths found so far by one parent
+edge, and Spark iterates until no path grows.  A parent id that is not a
+node ends a chain, as does a null parent; ``max_depth`` bounds the walk so
+that a cycle cannot run forever.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+_CLOSURE_SQL = """
+WITH RECURSIVE edges AS (
+    SELECT c.node AS n, c.parent AS a
+    FROM {nodes} c JOIN {nodes} p ON p.node = c.parent
+),
+up(n, a, d) AS (
+    SELECT DISTINCT node, node, 0 FROM {nodes}
+    UNION ALL
+    SELECT up.n, e.a, up.d + 1 FROM up JOIN edges e ON e.n = up.a WHERE up.d < {max_depth}
+)
+SELECT n, a, MIN(d) AS d FROM up GROUP BY n, a
+"""
+
 
 def closure(nodes: DataFrame, node: str = "id", parent: str = "parent_id",
-            max_rounds: int = 64) -> DataFrame:
+            max_depth: int = 64) -> DataFrame:
     """``(node, ancestor, distance)`` for every node and each of its ancestors,
     itself included at distance 0."""
-    ids = nodes.select(F.col(node).alias("n")).distinct()
-    edges = (nodes.select(F.col(node).alias("n"), F.col(parent).alias("a"))
-                  .where(F.col("a").isNotNull())
-                  .join(ids.select(F.col("n").alias("a")), "a")
-                  .select("n", "a", F.lit(1).alias("d")))
-    pairs = edges
-    for _ in range(max_rounds):
-        hop = (pairs.alias("x").join(pairs.alias("y"), F.col("x.a") == F.col("y.n"))
-                    .select(F.col("x.n").alias("n"), F.col("y.a").alias("a"),
-                            (F.col("x.d") + F.col("y.d")).alias("d")))
-        grown = pairs.unionByName(hop).groupBy("n", "a").agg(F.min("d").alias("d"))
-        grown = grown.checkpoint() if _ % 8 == 7 else grown
-        if grown.count() == pairs.count():
-            pairs = grown
-            break
-        pairs = grown
-    selfs = ids.select("n", F.col("n").alias("a"), F.lit(0).alias("d"))
-    return (pairs.where(F.col("n") != F.col("a")).unionByName(selfs)
-                 .select(F.col("n").alias(node), F.col("a").alias("ancestor"), F.col("d").alias("distance")))
+    spark = nodes.sparkSession
+    pairs = spark.sql(_CLOSURE_SQL, nodes=nodes.select(F.col(node).alias("node"), F.col(parent).alias("parent")),
+                      max_depth=int(max_depth))
+    return pairs.select(F.col("n").alias(node), F.col("a").alias("ancestor"), F.col("d").alias("distance"))
 
 
 def rollup(nodes: DataFrame, values: DataFrame, node: str = "id", parent: str = "parent_id",

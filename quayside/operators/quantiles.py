@@ -32,7 +32,6 @@ def exact_quantiles(df: DataFrame, column: str, probs, buckets: int = 64) -> Dat
     probs = [float(p) for p in probs]
     vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     counts = vals.groupBy("v").agg(F.count("*").alias("c"))
-    n = counts.agg(F.sum("c")).scalar()
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = counts.agg(F.percentile_approx("v", cuts, 10000)).scalar()
     bucketed = (counts.withColumn("bounds", bounds)
@@ -40,11 +39,13 @@ def exact_quantiles(df: DataFrame, column: str, probs, buckets: int = 64) -> Dat
                       .drop("bounds"))
     totals = bucketed.groupBy("bucket").agg(F.sum("c").alias("bc"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("bucket", F.coalesce(F.sum("bc").over(before), F.lit(0)).alias("start"))
+    offsets = totals.select("bucket", F.coalesce(F.sum("bc").over(before), F.lit(0)).alias("start"),
+                            F.sum("bc").over(Window.partitionBy()).alias("n"))
     within = Window.partitionBy("bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (bucketed.join(F.broadcast(offsets), "bucket")
                       .withColumn("end", F.col("start") + F.sum("c").over(within))
                       .withColumn("begin", F.col("end") - F.col("c")))
+    n = F.col("n")
     h = [F.lit(p) * (n - F.lit(1)) for p in probs]
     targets = F.array(*[F.struct(F.lit(p).alias("p"), F.floor(x).alias("lo"), F.ceil(x).alias("hi"),
                                  (x - F.floor(x)).alias("frac")) for p, x in zip(probs, h)])

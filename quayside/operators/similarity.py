@@ -25,10 +25,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 DENSE_LIMIT = 4096
 
 
-def item_ids(weights: DataFrame, item: str = "item") -> DataFrame:
-    """Dense 0-based ids for the distinct items, ``(item, item_id)``."""
-    distinct = weights.select(item).distinct()
-    return distinct.withColumn("item_id", (F.dense_rank().over(Window.orderBy(item)) - 1).cast("int"))
+def item_table(weights: DataFrame, item: str = "item", weight: str = "weight") -> DataFrame:
+    """One row per distinct item: ``(item, item_id, norm2)`` with a dense
+    0-based id and the squared norm of its weight vector.  The table has the
+    size of the item catalog, so numbering it in one ordered pass is cheap."""
+    norms = weights.groupBy(item).agg(F.sum(F.col(weight).cast("double") ** 2).alias("norm2"))
+    return norms.withColumn("item_id", (F.dense_rank().over(Window.orderBy(item)) - 1).cast("int"))
 
 
 def _partial_gram(n_items: int, dense: bool):
@@ -78,32 +80,29 @@ def _partial_gram(n_items: int, dense: bool):
     return run
 
 
-def pair_dot_products(weights: DataFrame, basket: str = "customer_id", item: str = "item",
-                      weight: str = "weight") -> tuple[DataFrame, DataFrame]:
-    """Dot products of every item pair sharing a basket, ``(a, b, dot)`` with
-    ``a < b`` as dense ids, and the id table ``(item, item_id)``."""
-    ids = item_ids(weights, item)
-    n_items = ids.count()
-    keyed = weights.join(F.broadcast(ids), item)
+def pair_dot_products(weights: DataFrame, items: DataFrame, basket: str = "customer_id",
+                      item: str = "item", weight: str = "weight") -> DataFrame:
+    """Dot products ``(a, b, dot)`` (dense ids, ``a < b``) of every item pair
+    sharing a basket, given the :func:`item_table` of the same weights."""
+    n_items = items.count()
+    keyed = weights.join(F.broadcast(items.select(item, "item_id")), item)
     baskets = (keyed.groupBy(basket)
                     .agg(F.collect_list(F.struct(F.col("item_id").alias("i"),
                                                  F.col(weight).cast("double").alias("w"))).alias("bk"))
                     .select(F.col("bk.i").alias("ids"), F.col("bk.w").alias("ws")))
     size = max(n_items, 1)
     partial = baskets.mapInPandas(_partial_gram(size, size <= DENSE_LIMIT), "a int, b int, dot double")
-    dots = partial.groupBy("a", "b").agg(F.sum("dot").alias("dot"))
-    return dots, ids
+    return partial.groupBy("a", "b").agg(F.sum("dot").alias("dot"))
 
 
 def cosine_pairs(weights: DataFrame, basket: str = "customer_id", item: str = "item",
                  weight: str = "weight") -> DataFrame:
     """``(item, other_item, similarity)`` for every ordered pair of distinct
     items sharing a basket; absent pairs have similarity 0 and no row."""
-    dots, ids = pair_dot_products(weights, basket, item, weight)
-    norms = (weights.groupBy(item).agg(F.sum(F.col(weight).cast("double") ** 2).alias("norm2"))
-                    .join(ids, item))
-    na = norms.select(F.col("item_id").alias("a"), F.col(item).alias("item_a"), F.col("norm2").alias("na"))
-    nb = norms.select(F.col("item_id").alias("b"), F.col(item).alias("item_b"), F.col("norm2").alias("nb"))
+    items = item_table(weights, item, weight)
+    dots = pair_dot_products(weights, items, basket, item, weight)
+    na = items.select(F.col("item_id").alias("a"), F.col(item).alias("item_a"), F.col("norm2").alias("na"))
+    nb = items.select(F.col("item_id").alias("b"), F.col(item).alias("item_b"), F.col("norm2").alias("nb"))
     sims = (dots.join(na, "a").join(nb, "b")
                 .select("item_a", "item_b", (F.col("dot") / F.sqrt(F.col("na") * F.col("nb"))).alias("s")))
     both = F.array(F.struct(F.col("item_a").alias("item"), F.col("item_b").alias("other_item")),

@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quayside.functions.cells import (cell_type, convert_or_fail, fraction_digits, integer_digits,
-                                      merged_type, spark_type, try_convert, type_bit)
+                                      merged_type, spark_type, try_convert, type_bit, with_number_parts)
 from quayside.functions.text import blank_to_null
 from quayside.plans.profiling import null_counts
 from quayside.session import fresh_folder
@@ -64,7 +64,8 @@ def typed_cells(lines: DataFrame, skip_ragged: bool = False) -> DataFrame:
     data = CL.data_lines(lines)
     if skip_ragged:
         data = data.where(F.size("cells") == F.col("column_count"))
-    return CL.data_cells(data).withColumn("cell_type", cell_type(F.col("value")))
+    parts = with_number_parts(CL.data_cells(data))
+    return parts.withColumn("cell_type", cell_type(F.col("value"), F.col("num_int"), F.col("num_frac")))
 
 
 def cell_type_profile(lines: DataFrame) -> DataFrame:
@@ -84,8 +85,8 @@ def column_stats(lines: DataFrame, skip_ragged: bool = False) -> DataFrame:
     cells = typed_cells(lines, skip_ragged)
     per_pos = (cells.groupBy("file_name", "position")
                     .agg(F.bit_or(type_bit(F.col("cell_type"))).alias("bits"),
-                         F.max(integer_digits(F.col("value"))).alias("int_digits"),
-                         F.max(fraction_digits(F.col("value"))).alias("frac_digits")))
+                         F.max(integer_digits(F.col("value"), F.col("num_int"))).alias("int_digits"),
+                         F.max(fraction_digits(F.col("value"), F.col("num_frac"))).alias("frac_digits")))
     names = CL.header_columns(CL.headers(lines))
     merged = (names.join(per_pos, ["file_name", "position"], "left")
                    .groupBy("file_name", "table_name", "column_name")
@@ -237,33 +238,43 @@ def failing_lines(lines: DataFrame) -> DataFrame:
 
 # -- load and reconcile -----------------------------------------------------
 
-def load_folder(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+def load_folder(spark: SparkSession, lines: DataFrame, target: str, parallelism: int = 8) -> DataFrame:
     """Load every CSV file into a typed table below ``target``, all or nothing.
 
-    The raw lines are parsed once into a staging table partitioned by file,
-    each table is then cast from its own partition and written into a fresh
-    run folder, the row counts are reconciled, and only then is the run
-    published.  Any ragged line, failed cast or count mismatch raises and
-    publishes nothing.  Returns ``(table_name, column_count, source_rows,
-    loaded_rows)`` per table.
+    The raw lines are parsed once into a staging table partitioned by file;
+    headers, row counts and column types come from that table, and each
+    table is then cast from its own partition and written into a fresh run
+    folder, up to ``parallelism`` tables at a time as concurrent Spark jobs.
+    The row counts are reconciled and only then is the run published.  Any
+    ragged line, failed cast or count mismatch raises and publishes nothing.
+    Returns ``(table_name, column_count, source_rows, loaded_rows)``.
     """
-    heads = CL.headers(lines).select("file_name", "table_name", "header", "column_count").collect()
+    from concurrent.futures import ThreadPoolExecutor
+
+    run_id, run = staged.new_run(target)
+    staging = f"{run}/staging"
+    CL.parsed(lines).write.partitionBy("file_name").parquet(staging)
+    parsed = spark.read.parquet(staging)
+    heads_df = CL.headers(parsed)
+    heads = heads_df.select("file_name", "table_name", "header", "header_no", "column_count").collect()
     for h in heads:
         if len(set(h.header)) != len(h.header):
             raise ValueError(f"{h.file_name}: repeated header names {list(h.header)}")
-    stats = column_stats(lines).select("file_name", "column_name", "spark_type").collect()
+    stats = column_stats(parsed).select("file_name", "column_name", "spark_type").collect()
     types: dict[str, dict[str, str]] = {}
     for r in stats:
         types.setdefault(r.file_name, {})[r.column_name] = r.spark_type
-    run_id, run = staged.new_run(target)
-    staging = f"{run}/staging"
-    CL.data_lines(lines).select("file_name", "line_no", "cells").write.partitionBy("file_name").parquet(staging)
-    parsed = spark.read.parquet(staging)
-    for h in sorted(heads, key=lambda h: h.file_name):
-        data = parsed.where(F.col("file_name") == F.lit(h.file_name))
+
+    def write_one(h) -> None:
+        data = CL.data_lines(parsed.where(F.col("file_name") == F.lit(h.file_name)), heads_df)
         typed = data.select(*typed_select(data, list(h.header), types[h.file_name], h.file_name))
         typed.write.parquet(staged.table_path(run, h.table_name))
-    source = {r.file_name: r["count"] for r in parsed.groupBy("file_name").count().collect()}
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(heads)))) as pool:
+        for f in [pool.submit(write_one, h) for h in heads]:
+            f.result()
+    source = {r.file_name: r.n for r in parsed.join(F.broadcast(heads_df.select("file_name", "header_no")), "file_name")
+              .groupBy("file_name").agg(F.count_if(F.col("line_no") > F.col("header_no")).alias("n")).collect()}
     loaded = [spark.read.parquet(staged.table_path(run, h.table_name))
                    .agg(F.count("*").alias("n")).select(F.lit(h.table_name).alias("t"), "n") for h in heads]
     loaded_rows = {r.t: r.n for r in reduce(DataFrame.unionByName, loaded).collect()} if loaded else {}

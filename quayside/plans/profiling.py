@@ -64,10 +64,9 @@ def describe(df: DataFrame, column: str = "total") -> DataFrame:
     basic = df.agg(F.count(x).cast("bigint").alias("count"), F.avg(x).alias("mean"),
                    F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"))
     quart = quantile_row(df, column, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    return basic.select("count", "mean", "std", "min",
-                        quart.select("q1").scalar().alias("q1"),
-                        quart.select("median").scalar().alias("median"),
-                        quart.select("q3").scalar().alias("q3"), "max")
+    q = quart.select(F.struct("q1", "median", "q3")).scalar()
+    return basic.select("count", "mean", "std", "min", q["q1"].alias("q1"), q["median"].alias("median"),
+                        q["q3"].alias("q3"), "max")
 
 
 def amount_spread(df: DataFrame, column: str = "total") -> DataFrame:

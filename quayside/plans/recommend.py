@@ -76,28 +76,24 @@ def recommend(weights: DataFrame, target: str = TARGET, k: int = TOP_K) -> DataF
 def recommend_all(weights: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` similar names for every name: ``(target, rank, product_name, similarity)``.
 
-    Positive similarities come from :func:`item_similarity`; a name with
-    fewer than ``k`` partners is filled with zero-similarity names in name
-    order, drawn from the ``2k`` smallest names (enough to skip the target
-    and its partners), so no name-by-name grid is ever built.
+    Positive similarities come from :func:`item_similarity`.  Names that share
+    no customer with a target score zero and fill its list in name order;
+    they are drawn from the ``2k`` smallest names, which always leaves enough
+    after removing the target and its fewer than ``k`` partners, so no
+    name-by-name grid is built.  A name in both sets keeps its positive score.
     """
     sims = (item_similarity(weights)
             .select(F.col("item").alias("target"), F.col("other_item").alias("product_name"),
                     F.round("similarity", 6).alias("similarity")))
-    top = _rank(sims, "target", k)
-    taken = top.groupBy("target").agg(F.collect_list("product_name").alias("taken"))
+    top = _rank(sims, "target", k).drop("rank")
     names = weights.select(F.col("product_name").alias("target")).distinct()
     smallest = (names.orderBy("target").limit(2 * k)
                      .agg(F.array_sort(F.collect_list("target"))).scalar())
-    need = F.greatest(F.lit(k) - F.size(F.col("taken")), F.lit(0))
-    fill = (names.join(taken, "target", "left")
-                 .withColumn("taken", F.coalesce(F.col("taken"), F.array().cast("array<string>")))
-                 .withColumn("pool", smallest)
-                 .select("target", F.explode(F.slice(
-                     F.filter("pool", lambda x: (x != F.col("target")) & ~F.array_contains(F.col("taken"), x)),
-                     1, need)).alias("product_name"))
-                 .withColumn("similarity", F.lit(0.0)))
-    both = top.select("target", "product_name", "similarity").unionByName(fill)
+    zeros = (names.withColumn("pool", smallest)
+                  .select("target", F.explode(F.filter("pool", lambda x: x != F.col("target"))).alias("product_name"))
+                  .withColumn("similarity", F.lit(0.0)))
+    both = (top.unionByName(zeros)
+               .groupBy("target", "product_name").agg(F.max("similarity").alias("similarity")))
     return _rank(both, "target", k).select("target", "rank", "product_name", "similarity")
 
 
@@ -107,6 +103,12 @@ def _weights(spark, folder):
     return interaction_weights(interactions(sales_lines_of(RetailTables(spark, folder))))
 
 
+def _weights_checkpointed(spark, folder):
+    """Weights written once to the checkpoint folder: the all-pairs reports
+    read them in several branches and size the item index from them."""
+    return _weights(spark, folder).checkpoint()
+
+
 def distinct_interactions_job(spark: SparkSession, folder: str) -> DataFrame:
     return interactions(sales_lines_of(RetailTables(spark, folder)))
 
@@ -116,7 +118,7 @@ def interaction_crosstab_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_cosine_similarity_job(spark: SparkSession, folder: str) -> DataFrame:
-    return item_similarity(_weights(spark, folder))
+    return item_similarity(_weights_checkpointed(spark, folder))
 
 
 def recommend_top_k_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +126,7 @@ def recommend_top_k_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_all_targets_job(spark: SparkSession, folder: str) -> DataFrame:
-    return recommend_all(_weights(spark, folder), TOP_K)
+    return recommend_all(_weights_checkpointed(spark, folder), TOP_K)
 
 
 def filter_excluded_names_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,9 @@ header.  Only names ending in ``.csv`` (case-sensitive, no sub-folders) are
 CSV files; the table name is the name without ``.csv``, lower-cased.
 
 Lines are parsed in parallel with :func:`quayside.functions.text.csv_cells`.
+Cells are exploded with the ``_outer`` generators and filtered explicitly:
+the plain generators make Spark infer not-null filters on the parsed array
+and push them (with the whole parse) below joins, parsing every line again.
 Headers are one row per file, found with an aggregate rather than a window
 over the file, so a very large file never lands in one task; the header table
 is broadcast back onto the lines.
@@ -33,15 +36,25 @@ def csv_only(lines: DataFrame) -> DataFrame:
     return lines.where(is_csv_name(F.col("file_name")))
 
 
+def _cells(lines: DataFrame) -> Column:
+    """Parsed cells of a line table, or the ``cells`` it already carries."""
+    return F.col("cells") if "cells" in lines.columns else csv_cells(F.col("line"))
+
+
+def parsed(lines: DataFrame) -> DataFrame:
+    """CSV lines with their cells parsed: ``file_name, line_no, cells``."""
+    return csv_only(lines).select("file_name", "line_no", _cells(lines).alias("cells"))
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per CSV file: ``file_name, table_name, header_no, header`` (the
-    header's cells, names trimmed) and ``column_count``."""
+    header's cells, names trimmed) and ``column_count``.  Works on raw or
+    :func:`parsed` lines."""
     csv = csv_only(lines)
     first = csv.groupBy("file_name").agg(F.min("line_no").alias("header_no"))
     head = (csv.join(first, "file_name")
                .where(F.col("line_no") == F.col("header_no"))
-               .select("file_name", "header_no",
-                       F.transform(csv_cells(F.col("line")), trim_all).alias("header")))
+               .select("file_name", "header_no", F.transform(_cells(csv), trim_all).alias("header")))
     return head.select("file_name", table_name_of(F.col("file_name")).alias("table_name"), "header_no",
                        "header", F.size("header").cast("int").alias("column_count"))
 
@@ -50,19 +63,18 @@ def data_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Data lines of CSV files with their parsed cells and file header:
     ``file_name, table_name, line_no, cells, header, column_count``."""
     heads = headers(lines) if heads is None else heads
-    return (csv_only(lines)
-            .join(F.broadcast(heads), "file_name")
-            .where(F.col("line_no") > F.col("header_no"))
-            .select("file_name", "table_name", "line_no", csv_cells(F.col("line")).alias("cells"),
-                    "header", "column_count"))
+    csv = csv_only(lines)
+    return (csv.join(F.broadcast(heads), "file_name")
+               .where(F.col("line_no") > F.col("header_no"))
+               .select("file_name", "table_name", "line_no", _cells(csv).alias("cells"),
+                       "header", "column_count"))
 
 
 def header_columns(heads: DataFrame) -> DataFrame:
     """``file_name, table_name, position (1-based), column_name`` per header cell."""
-    return heads.select("file_name", "table_name",
-                        F.posexplode("header").alias("pos0", "column_name")) \
-                .select("file_name", "table_name", (F.col("pos0") + 1).cast("int").alias("position"),
-                        "column_name")
+    cols = heads.select("file_name", "table_name", F.posexplode_outer("header").alias("pos0", "column_name"))
+    return cols.where(F.col("pos0").isNotNull()).select(
+        "file_name", "table_name", (F.col("pos0") + 1).cast("int").alias("position"), "column_name")
 
 
 def data_cells(data: DataFrame, normalize: bool = True) -> DataFrame:
@@ -70,7 +82,7 @@ def data_cells(data: DataFrame, normalize: bool = True) -> DataFrame:
     ``file_name, table_name, line_no, position, value``.  With ``normalize``
     the value is trimmed and blank cells are null."""
     cells = data.select("file_name", "table_name", "line_no", "column_count",
-                        F.posexplode("cells").alias("pos0", "raw"))
+                        F.posexplode_outer("cells").alias("pos0", "raw"))
     value = blank_to_null(F.col("raw")) if normalize else F.col("raw")
     return (cells.where(F.col("pos0") < F.col("column_count"))
                  .select("file_name", "table_name", "line_no",
