@@ -58,15 +58,18 @@ def batch_writer(root: str):
 
 
 def read_committed(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    """All committed batches with their ``batch_id``; None when nothing is committed."""
+    """All committed batches with their ``batch_id``; None when nothing is committed.
+
+    One scan reads every batch folder; rows are kept only when their folder
+    is named by a commit marker, so interrupted attempts never show up.
+    """
     markers = _committed(spark, root)
-    if markers is None:
-        return None
-    rows = markers.orderBy("batch_id", "part").collect()
-    if not rows:
+    if markers is None or markers.isEmpty():
         return None
-    parts = [spark.read.parquet(r.folder).withColumn("batch_id", F.lit(r.batch_id)) for r in rows]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    reader = spark.read.schema(schema) if schema else spark.read
+    data = reader.parquet(f"{root.rstrip('/')}/batches/*")
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/batches/([^/]+)/[^/]*$", 1)
+    named = markers.select("batch_id", F.regexp_extract("folder", r"([^/]+)/?$", 1).alias("_folder"))
+    return (data.withColumn("_folder", folder)
+                .join(F.broadcast(named), "_folder")
+                .drop("_folder"))
