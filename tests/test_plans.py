@@ -91,6 +91,6 @@ def test_scans_are_pruned(spark):
 def test_gathering_check_catches_unpartitioned_window(spark):
     from pyspark.sql import Window, functions as F
     df = spark.range(100).withColumn("r", F.row_number().over(Window.orderBy("id")))
-    assert _gathering_exchanges(_plan(df, "simple")) == ["Window"]
+    assert _gathering_exchanges(_plan(df, "simple")) == ["Sort"]
     ok = spark.range(100).agg(F.sum("id"))
     assert _gathering_exchanges(_plan(ok, "simple")) == []
