@@ -6,12 +6,18 @@ customer would emit every pair of items inside every basket as a row and
 send a hot customer's pairs through one task.  Instead:
 
 1. each customer's basket is gathered into one row (its size is bounded by
-   the number of distinct items, not by the data volume);
+   the number of distinct items, not by the data volume), with baskets
+   hash-partitioned over the cluster's cores so the NumPy work runs on all
+   of them (adaptive execution would otherwise fold a small shuffle into
+   one task);
 2. every partition of baskets accumulates its partial Gram matrix in memory
    with NumPy and emits only its non-zero upper-triangle entries;
 3. a shuffle on the item pair sums the partial products (partial aggregation
    again), and the squared norms (one aggregate per item) finish the cosine.
 
+Each partition emits at most one row per co-occurring item pair, so the
+shuffle is bounded by partitions times pairs, whatever a hot customer buys.
+
 Items are replaced by dense integer ids first so that the per-partition work
 is pure array arithmetic.  The id table has one row per distinct item.
 """
@@ -33,6 +39,28 @@ def item_table(weights: DataFrame, item: str = "item", weight: str = "weight") -
     return norms.withColumn("item_id", (F.dense_rank().over(Window.orderBy(item)) - 1).cast("int"))
 
 
+def _batch_pairs(sizes, ids, ws):
+    """Every within-basket pair of one batch, vectorised over all baskets.
+
+    ``sizes`` are the basket lengths and ``ids``/``ws`` their concatenated
+    items and weights.  Element ``j`` of a basket pairs with every later
+    element of the same basket; the pairs are laid out with one ``repeat``
+    and a running offset, without a Python loop over baskets.
+    """
+    import numpy as np
+    starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    pos = np.arange(len(ids)) - starts
+    later = np.repeat(sizes, sizes) - pos - 1
+    total = int(later.sum())
+    if total == 0:
+        return None
+    left = np.repeat(np.arange(len(ids)), later)
+    first_of = np.cumsum(later) - later
+    right = left + 1 + (np.arange(total) - np.repeat(first_of, later))
+    ia, ib = ids[left], ids[right]
+    return np.minimum(ia, ib), np.maximum(ia, ib), ws[left] * ws[right]
+
+
 def _partial_gram(n_items: int, dense: bool):
     import numpy as np
     import pandas as pd
@@ -43,28 +71,20 @@ def _partial_gram(n_items: int, dense: bool):
         for pdf in batches:
             if pdf.empty:
                 continue
-            sizes = pdf["ids"].map(len).to_numpy()
+            sizes = pdf["ids"].map(len).to_numpy().astype(np.int64)
+            if sizes.sum() == 0:
+                continue
             ids = np.concatenate(pdf["ids"].to_numpy()).astype(np.int64)
             ws = np.concatenate(pdf["ws"].to_numpy()).astype(np.float64)
-            starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-            flat_parts, prod_parts = [], []
-            for start, k in zip(starts, sizes):
-                if k < 2:
-                    continue
-                a, b = np.triu_indices(k, 1)
-                ia, ib = ids[start + a], ids[start + b]
-                lo, hi = np.minimum(ia, ib), np.maximum(ia, ib)
-                flat_parts.append(lo * n_items + hi)
-                prod_parts.append(ws[start + a] * ws[start + b])
-            if not flat_parts:
+            pairs = _batch_pairs(sizes, ids, ws)
+            if pairs is None:
                 continue
-            flat = np.concatenate(flat_parts)
-            prod = np.concatenate(prod_parts)
+            lo, hi, prod = pairs
+            flat = lo * n_items + hi
             if dense:
                 gram += np.bincount(flat, weights=prod, minlength=n_items * n_items)
             else:
-                s = pd.Series(prod).groupby(flat).sum()
-                sparse_parts.append(s)
+                sparse_parts.append(pd.Series(prod).groupby(flat).sum())
         if dense:
             nz = np.flatnonzero(gram)
             vals = gram[nz]
@@ -85,7 +105,9 @@ def pair_dot_products(weights: DataFrame, items: DataFrame, basket: str = "custo
     """Dot products ``(a, b, dot)`` (dense ids, ``a < b``) of every item pair
     sharing a basket, given the :func:`item_table` of the same weights."""
     n_items = items.count()
-    keyed = weights.join(F.broadcast(items.select(item, "item_id")), item)
+    cores = weights.sparkSession.sparkContext.defaultParallelism
+    keyed = (weights.join(F.broadcast(items.select(item, "item_id")), item)
+                    .repartition(cores, basket))
     baskets = (keyed.groupBy(basket)
                     .agg(F.collect_list(F.struct(F.col("item_id").alias("i"),
                                                  F.col(weight).cast("double").alias("w"))).alias("bk"))

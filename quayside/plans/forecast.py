@@ -120,10 +120,13 @@ def seasonal_regression(series: DataFrame, start: str = TEST_START, end: str = T
     Each name is fitted on its months before ``start`` with a linear trend and
     month-of-year indicators (minimum-norm least squares, so short histories
     still fit), then predicts its months in the period.  Groups are one
-    name's monthly series, bounded by the number of months.
+    name's monthly series, bounded by the number of months; names are
+    hash-partitioned over the cluster's cores so the fits run in parallel.
     """
-    s = series.where(F.col("month") <= F.to_date(F.lit(end))) \
-              .withColumn("is_train", F.col("month") < F.to_date(F.lit(start)))
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    s = (series.where(F.col("month") <= F.to_date(F.lit(end)))
+               .withColumn("is_train", F.col("month") < F.to_date(F.lit(start)))
+               .repartition(cores, "product_name"))
     return s.groupBy("product_name").applyInPandas(_seasonal_fit, _SEASONAL_SCHEMA)
 
 
