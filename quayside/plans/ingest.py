@@ -59,9 +59,9 @@ def folder_scan(lines: DataFrame) -> DataFrame:
     return heads.join(counts, "file_name").select("file_name", "table_name", "column_count", "data_rows")
 
 
-def typed_cells(lines: DataFrame, skip_ragged: bool = False) -> DataFrame:
+def typed_cells(lines: DataFrame, skip_ragged: bool = False, heads: DataFrame | None = None) -> DataFrame:
     """Normalized data cells with their cell type (null type for blanks)."""
-    data = CL.data_lines(lines)
+    data = CL.data_lines(lines, heads)
     if skip_ragged:
         data = data.where(F.size("cells") == F.col("column_count"))
     parts = with_number_parts(CL.data_cells(data))
@@ -79,15 +79,17 @@ def cell_type_profile(lines: DataFrame) -> DataFrame:
                  .agg(F.sum("cells").cast("bigint").alias("cells")))
 
 
-def column_stats(lines: DataFrame, skip_ragged: bool = False) -> DataFrame:
+def column_stats(lines: DataFrame, skip_ragged: bool = False, heads: DataFrame | None = None) -> DataFrame:
     """Inferred types per file column, one row per distinct header name:
-    ``file_name, table_name, position (first), column_name, sql_type, spark_type``."""
-    cells = typed_cells(lines, skip_ragged)
+    ``file_name, table_name, position (first), column_name, sql_type, spark_type``.
+    ``heads`` may pass in an already computed :func:`~quayside.sources.csv_lines.headers`."""
+    heads = CL.headers(lines) if heads is None else heads
+    cells = typed_cells(lines, skip_ragged, heads)
     per_pos = (cells.groupBy("file_name", "position")
                     .agg(F.bit_or(type_bit(F.col("cell_type"))).alias("bits"),
                          F.max(integer_digits(F.col("value"), F.col("num_int"))).alias("int_digits"),
                          F.max(fraction_digits(F.col("value"), F.col("num_frac"))).alias("frac_digits")))
-    names = CL.header_columns(CL.headers(lines))
+    names = CL.header_columns(heads)
     merged = (names.join(per_pos, ["file_name", "position"], "left")
                    .groupBy("file_name", "table_name", "column_name")
                    .agg(F.min("position").alias("position"), F.bit_or("bits").alias("bits"),
@@ -255,30 +257,33 @@ def load_folder(spark: SparkSession, lines: DataFrame, target: str, parallelism:
     staging = f"{run}/staging"
     CL.parsed(lines).write.partitionBy("file_name").parquet(staging)
     parsed = spark.read.parquet(staging)
-    heads_df = CL.headers(parsed)
-    heads = heads_df.select("file_name", "table_name", "header", "header_no", "column_count").collect()
+    heads = CL.headers(parsed).select("file_name", "table_name", "header_no", "header", "column_count",
+                                      "data_rows").collect()
     for h in heads:
         if len(set(h.header)) != len(h.header):
             raise ValueError(f"{h.file_name}: repeated header names {list(h.header)}")
-    stats = column_stats(parsed).select("file_name", "column_name", "spark_type").collect()
+    heads_df = spark.createDataFrame(
+        [tuple(h) for h in heads],
+        "file_name string, table_name string, header_no bigint, header array<string>, column_count int, "
+        "data_rows bigint")
+    stats = column_stats(parsed, heads=heads_df).select("file_name", "column_name", "spark_type").collect()
     types: dict[str, dict[str, str]] = {}
     for r in stats:
         types.setdefault(r.file_name, {})[r.column_name] = r.spark_type
 
     def write_one(h) -> None:
-        data = CL.data_lines(parsed.where(F.col("file_name") == F.lit(h.file_name)), heads_df)
+        data = parsed.where((F.col("file_name") == F.lit(h.file_name))
+                            & (F.col("line_no") > F.lit(h.header_no)))
         typed = data.select(*typed_select(data, list(h.header), types[h.file_name], h.file_name))
         typed.write.parquet(staged.table_path(run, h.table_name))
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(heads)))) as pool:
         for f in [pool.submit(write_one, h) for h in heads]:
             f.result()
-    source = {r.file_name: r.n for r in parsed.join(F.broadcast(heads_df.select("file_name", "header_no")), "file_name")
-              .groupBy("file_name").agg(F.count_if(F.col("line_no") > F.col("header_no")).alias("n")).collect()}
     loaded = [spark.read.parquet(staged.table_path(run, h.table_name))
                    .agg(F.count("*").alias("n")).select(F.lit(h.table_name).alias("t"), "n") for h in heads]
     loaded_rows = {r.t: r.n for r in reduce(DataFrame.unionByName, loaded).collect()} if loaded else {}
-    report = [(h.table_name, int(h.column_count), int(source.get(h.file_name, 0)), int(loaded_rows[h.table_name]))
+    report = [(h.table_name, int(h.column_count), int(h.data_rows), int(loaded_rows[h.table_name]))
               for h in heads]
     mismatched = [r for r in report if r[2] != r[3]]
     if mismatched:
