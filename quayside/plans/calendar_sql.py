@@ -1,4 +1,4 @@
-"""Reference statements for the calendar reports (DuckDB)."""
+"""DuckDB statements of what the calendar reports return; the tests compare each report with its statement."""
 
 from quayside.plans.sql_common import WEEKDAY_LIST, mean_cents
 

@@ -52,11 +52,8 @@ MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
 
 def folder_scan(lines: DataFrame) -> DataFrame:
     """One row per CSV file: name, table name, header width and data rows."""
-    heads = CL.headers(lines)
-    counts = (CL.csv_only(lines).join(F.broadcast(heads.select("file_name", "header_no")), "file_name")
-                .groupBy("file_name")
-                .agg(F.count_if(F.col("line_no") > F.col("header_no")).cast("bigint").alias("data_rows")))
-    return heads.join(counts, "file_name").select("file_name", "table_name", "column_count", "data_rows")
+    return CL.headers(lines).select("file_name", "table_name", "column_count",
+                                    F.col("data_rows").cast("bigint"))
 
 
 def typed_cells(lines: DataFrame, skip_ragged: bool = False, heads: DataFrame | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference statements for the order maintenance reports (DuckDB)."""
+"""DuckDB statements of what the order maintenance reports return; the tests compare each report with its statement."""
 
 from quayside.plans.sql_common import SALES_LINES_CTE
 

@@ -1,4 +1,4 @@
-"""Reference statements for the data-quality reports (DuckDB)."""
+"""DuckDB statements of what the data-quality reports return; the tests compare each report with its statement."""
 
 DUPLICATE_TAX_IDS_SQL = """
 WITH k AS (SELECT upper(regexp_replace(tax_id, '[^0-9A-Za-z]', '', 'g')) AS tax_key, id AS customer_id

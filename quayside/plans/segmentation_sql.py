@@ -1,4 +1,4 @@
-"""Reference statements for the segmentation reports (DuckDB)."""
+"""DuckDB statements of what the segmentation reports return; the tests compare each report with its statement."""
 
 from quayside.plans.sql_common import SALES_LINES_CTE
 

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements of the analyses.
+"""SQL fragments shared by the DuckDB statements of the analyses.
 
 The statements state what each report returns in plain SQL over the same
 tables, registered under their own names, and serve as the tests' second

@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_sql_statement(spark, job, sql, scale):
     folder = os.path.join(data_root(), scale)
     assert_same(job(spark, folder), sql, folder)
 
