@@ -50,11 +50,20 @@ def calendar_orders(orders: DataFrame, channel: str = CHANNEL) -> DataFrame:
     """Every calendar day of the channel left-joined with that day's orders.
 
     Days without orders keep one row with null ``order_id`` and ``total``.
+    The result is built without moving the orders: each order already lies
+    on a calendar day (the calendar spans the channel's own first and last
+    day), so the left join equals the orders with their day plus one null
+    row for each calendar day that has none, found by an anti join between
+    two day-sized tables.
     """
     sel = channel_orders(orders, channel)
+    day_orders = (sel.select(as_date("placed_at").alias("day"), F.col("id").alias("order_id"), "total")
+                     .where(F.col("day").isNotNull()))
     days = calendar(date_bounds(sel))
-    day_orders = sel.select(as_date("placed_at").alias("day"), F.col("id").alias("order_id"), "total")
-    return days.join(day_orders, "day", "left").select("day", "order_id", "total")
+    empty = (days.join(day_orders.select("day").distinct(), "day", "left_anti")
+                 .select("day", F.lit(None).cast("bigint").alias("order_id"),
+                         F.lit(None).cast(sel.schema["total"].dataType).alias("total")))
+    return day_orders.unionByName(empty)
 
 
 def weekday_summary(daily: DataFrame) -> DataFrame:
