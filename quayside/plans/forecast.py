@@ -14,7 +14,6 @@ and a global gradient-boosted tree model on lagged and calendar features.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 

@@ -28,7 +28,6 @@ def test_matches_sql_statement(spark, job, sql, scale):
 
 def test_gap_months_and_mae(spark):
     import datetime as dt
-    from pyspark.sql import functions as F
     d = dt.date
     rows = [("a", d(2026, 1, 1), 10), ("a", d(2026, 2, 1), 20), ("a", d(2026, 3, 1), 30),
             ("a", d(2026, 5, 1), 70), ("a", d(2026, 6, 1), 40)]

@@ -2,7 +2,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from quayside.plans import ingest as I
 from quayside.sinks import staged

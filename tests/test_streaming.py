@@ -2,7 +2,6 @@ import datetime as dt
 import decimal
 import os
 
-from pyspark.sql import functions as F
 
 from quayside.streaming import channel_revenue, commits, csv_folder, order_feed
 
