@@ -35,22 +35,37 @@ def read_raw(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
     return df.toDF(*[c.strip() for c in df.columns])
 
 
-def to_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files of ``folder`` as ``(file_name, line_no, line)``.
+def text_columns() -> list:
+    """Columns of a text scan needed to number its lines: file name, split
+    start, line text."""
+    return [F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")]
 
-    Lines keep file order: each line's number is its position within its
-    file, derived from the file split it came from and its offset there, so
-    large files are read in parallel.
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of ``(file_name, block, line)`` rows within each file.
+
+    Must be applied directly over the scan: the running id assigned here
+    follows the read order within each split, and each split's count gives
+    the next split's first line number.
     """
-    text = (spark.read.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "false")
-                 .text(folder)
-                 .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-                         F.col("_metadata.file_block_start").alias("block"),
-                         F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line")))
+    seq = text.withColumn("seq", F.monotonically_increasing_id())
     order = Window.partitionBy("file_name", "block").orderBy("seq")
-    per_block = text.withColumn("k", F.row_number().over(order))
+    per_block = seq.withColumn("k", F.row_number().over(order))
     sizes = per_block.groupBy("file_name", "block").agg(F.max("k").alias("n"))
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("file_name", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     return (per_block.join(F.broadcast(offsets), ["file_name", "block"])
                      .select("file_name", (F.col("offset") + F.col("k")).cast("bigint").alias("line_no"), "line"))
+
+
+def to_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files of ``folder`` as ``(file_name, line_no, line)``.
+
+    Lines keep file order: each line's number is its position within its
+    file, derived from the file split it came from and its offset there, so
+    large files are read in parallel.
+    """
+    text = (spark.read.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "false")
+                 .text(folder).select(*text_columns()))
+    return number_lines(text)

@@ -1,8 +1,8 @@
 """Append newly arriving CSV exports to their typed tables.
 
-Exports arrive in an inbox folder as line tables ``(file_name, line_no,
-line)``, the same shape the batch loader reads, each drop holding whole
-files.  Every micro-batch is split by file; a file whose table already
+Exports arrive in an inbox folder either as ``.csv`` files (:func:`start_files`)
+or as line tables ``(file_name, line_no, line)`` in Parquet, the shape the
+batch loader reads (:func:`start`); each arrival holds whole files.  Every micro-batch is split by file; a file whose table already
 exists is cast to that table's column types (failing on values that do not
 convert), and a new table takes the types inferred from its first file.
 Each file's rows are committed exactly once under its table folder.
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans import ingest
+from quayside.sources import csv_files
 from quayside.sources import csv_lines as CL
 from quayside.streaming import commits
 
@@ -61,3 +62,24 @@ def start(spark: SparkSession, inbox: str, target: str, checkpoint: str, availab
                  .foreachBatch(lambda df, batch_id: append_files(df, batch_id, target)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def start_files(spark: SparkSession, inbox: str, target: str, checkpoint: str, available_now: bool = False,
+                interval: str = "30 seconds", files_per_trigger: int | None = None) -> StreamingQuery:
+    """Watch ``inbox`` for ``.csv`` files and append each to its table below ``target``.
+
+    Each micro-batch's lines are numbered per file from the split they were
+    read from (see :func:`quayside.sources.csv_files.number_lines`), so the
+    header is found without reading a file whole.
+    """
+    reader = spark.readStream.option("pathGlobFilter", "*.csv")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    src = reader.text(inbox).select(*csv_files.text_columns())
+
+    def run(df: DataFrame, batch_id: int) -> None:
+        append_files(csv_files.number_lines(df), batch_id, target)
+
+    writer = src.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()

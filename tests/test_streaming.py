@@ -77,3 +77,20 @@ def test_csv_append_stream(spark, tmp_path):
     assert t.schema.simpleString() == "struct<id:int,when:timestamp_ntz>"
     assert sorted((r.id, r.when.month) for r in t.collect()) == [(1, 1), (7, 2)]
     assert not os.path.exists(os.path.join(target, "notes"))
+
+
+def test_csv_file_stream(spark, tmp_path):
+    inbox, target, ck = (str(tmp_path / n) for n in ("inbox", "tables", "ck"))
+    os.makedirs(inbox)
+    with open(os.path.join(inbox, "Brands.csv"), "w", encoding="utf-8") as fh:
+        fh.write('id, name ,since\n1,"Maré, Alta",2024-01-02\n2,Boreal,\n')
+    with open(os.path.join(inbox, "notes.txt"), "w", encoding="utf-8") as fh:
+        fh.write("skip me\n")
+    csv_folder.start_files(spark, inbox, target, ck, available_now=True).awaitTermination()
+    with open(os.path.join(inbox, "more.csv"), "w", encoding="utf-8") as fh:
+        fh.write("x\n7\n")
+    csv_folder.start_files(spark, inbox, target, ck, available_now=True).awaitTermination()
+    brands = csv_folder.table(spark, target, "brands")
+    assert brands.schema.simpleString() == "struct<id:int,name:string,since:timestamp_ntz>"
+    assert sorted((r.id, r.name) for r in brands.collect()) == [(1, "Maré, Alta"), (2, "Boreal")]
+    assert [r.x for r in csv_folder.table(spark, target, "more").collect()] == [7]
