@@ -51,24 +51,25 @@ def _rank(df: DataFrame, key: str | None, k: int) -> DataFrame:
 def recommend(weights: DataFrame, target: str = TARGET, k: int = TOP_K) -> DataFrame:
     """The ``k`` names most similar to ``target``: ``(rank, product_name, similarity)``.
 
-    Only the target's column of the similarity matrix is computed: the
-    target's buyers are joined with their other purchases, which costs one
-    pass over the weights instead of all pairs.  Similarities are rounded half
-    away from zero to six places before ranking.
+    Only the target's column of the similarity matrix is computed, in one
+    pass over the weights: a window over each customer's basket (at most one
+    row per name) attaches the customer's weight for the target, and one
+    aggregate per name yields both its squared norm and its dot product with
+    the target.  Similarities are rounded half away from zero to six places
+    before ranking; an unknown target gives no rows.
     """
-    mine = weights.where(F.col("product_name") == F.lit(target)) \
-                  .select("customer_id", F.col("weight").alias("wt"))
-    target_norm = mine.agg(F.sum(F.col("wt").cast("double") ** 2)).scalar()
-    dots = (weights.join(mine, "customer_id")
-                   .groupBy("product_name").agg(F.sum(F.col("weight") * F.col("wt")).cast("double").alias("dot")))
-    norms = weights.groupBy("product_name").agg(F.sum(F.col("weight").cast("double") ** 2).alias("norm2"))
-    scored = (norms.where(F.col("product_name") != F.lit(target))
-                   .join(dots, "product_name", "left")
-                   .withColumn("tn", target_norm)
-                   .where(F.col("tn").isNotNull())
-                   .select("product_name",
-                           F.round(F.coalesce(F.col("dot") / F.sqrt(F.col("tn") * F.col("norm2")), F.lit(0.0)), 6)
-                            .alias("similarity")))
+    basket = Window.partitionBy("customer_id")
+    is_target = F.col("product_name") == F.lit(target)
+    with_target = weights.withColumn("wt", F.max(F.when(is_target, F.col("weight"))).over(basket))
+    per_name = (with_target.groupBy("product_name")
+                           .agg(F.sum(F.col("weight").cast("double") ** 2).alias("norm2"),
+                                F.sum(F.col("weight") * F.coalesce(F.col("wt"), F.lit(0))).cast("double")
+                                 .alias("dot")))
+    names = Window.partitionBy()
+    scored = (per_name.withColumn("tn", F.max(F.when(is_target, F.col("norm2"))).over(names))
+                      .where(F.col("tn").isNotNull() & ~is_target)
+                      .select("product_name",
+                              F.round(F.col("dot") / F.sqrt(F.col("tn") * F.col("norm2")), 6).alias("similarity")))
     top = scored.orderBy(F.col("similarity").desc(), F.col("product_name").asc()).limit(k)
     return _rank(top, None, k).select("rank", "product_name", "similarity")
 
