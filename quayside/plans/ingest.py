@@ -331,23 +331,23 @@ def typed_scan(lines: DataFrame, file_name: str = TYPED_SCAN_FILE) -> DataFrame:
     its values fit (cells are not trimmed, as in a quick look)."""
     raw = raw_file(lines, file_name)
     cols = [c for c in raw.columns if c != "line_no"]
-    missing = [t for t in MISSING_TOKENS]
-    nulled = raw.select("line_no", *[F.when(~F.col(f"`{c}`").isin(missing), F.col(f"`{c}`")).alias(c) for c in cols])
+    nulled = raw.select("line_no", *[F.when(~F.col(f"`{c}`").isin(list(MISSING_TOKENS)), F.col(f"`{c}`")).alias(c)
+                                     for c in cols])
     checks = []
-    for c in cols:
+    for i, c in enumerate(cols):
         v = F.col(f"`{c}`")
-        checks += [F.count_if(v.isNotNull() & v.try_cast("bigint").isNull()).alias(f"{c}\u0001l"),
-                   F.count_if(v.isNotNull() & v.try_cast("double").isNull()).alias(f"{c}\u0001d"),
-                   F.count_if(v.isNotNull() & ~F.lower(v).isin("true", "false")).alias(f"{c}\u0001b")]
+        checks += [F.count_if(v.isNotNull() & v.try_cast("bigint").isNull()).alias(f"not_long_{i}"),
+                   F.count_if(v.isNotNull() & v.try_cast("double").isNull()).alias(f"not_double_{i}"),
+                   F.count_if(v.isNotNull() & ~F.lower(v).isin("true", "false")).alias(f"not_bool_{i}")]
     counts = nulled.agg(*checks).first() if cols else None
     out = []
-    for c in cols:
+    for i, c in enumerate(cols):
         v = F.col(f"`{c}`")
-        if counts[f"{c}\u0001l"] == 0:
+        if counts[f"not_long_{i}"] == 0:
             out.append(v.cast("bigint").alias(c))
-        elif counts[f"{c}\u0001d"] == 0:
+        elif counts[f"not_double_{i}"] == 0:
             out.append(v.cast("double").alias(c))
-        elif counts[f"{c}\u0001b"] == 0:
+        elif counts[f"not_bool_{i}"] == 0:
             out.append((F.lower(v) == F.lit("true")).alias(c))
         else:
             out.append(v.alias(c))

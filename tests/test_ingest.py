@@ -173,3 +173,16 @@ def test_load_reconcile_and_null_counts(spark, scale):
         header, rows = M.header_and_rows(ls)
         for i, h in enumerate(header):
             assert nulls[(M.file_table(f), h)] == sum(1 for _, c in rows if c[i].strip() == "")
+
+
+def test_typed_scan_guesses_and_missing_tokens(spark):
+    rows = [("s.csv", 1, "n,x,flag,word,when"),
+            ("s.csv", 2, "1,1.5,TRUE,N/A,2024-01-02"),
+            ("s.csv", 3, "NA,2,false,abc,"),
+            ("s.csv", 4, "3,null,True,NaN,2024-01-03")]
+    got = I.typed_scan(_lines(spark, rows), "s.csv")
+    assert got.schema.simpleString() == \
+        "struct<line_no:bigint,n:bigint,x:double,flag:boolean,word:string,when:string>"
+    out = {r.line_no: r for r in got.collect()}
+    assert out[3].n is None and out[4].x is None and out[2].word is None and out[3].when is None
+    assert [out[i].flag for i in (2, 3, 4)] == [True, False, True]
