@@ -94,3 +94,14 @@ def test_csv_file_stream(spark, tmp_path):
     assert brands.schema.simpleString() == "struct<id:int,name:string,since:timestamp_ntz>"
     assert sorted((r.id, r.name) for r in brands.collect()) == [(1, "Maré, Alta"), (2, "Boreal")]
     assert [r.x for r in csv_folder.table(spark, target, "more").collect()] == [7]
+
+
+def test_interrupted_attempt_is_never_read(spark, tmp_path):
+    root = str(tmp_path / "out")
+    df = spark.createDataFrame([(1,)], "x int")
+    # An attempt that wrote its data but died before its marker.
+    df.write.parquet(f"{root}/batches/{0:020d}-0-deadbeef")
+    assert commits.read_committed(spark, root) is None
+    assert commits.write_batch(spark.createDataFrame([(2,)], "x int"), 0, root) is True
+    assert commits.write_batch(spark.createDataFrame([(3,)], "x int"), 0, root) is False
+    assert [(r.x, r.batch_id) for r in commits.read_committed(spark, root).collect()] == [(2, 0)]
