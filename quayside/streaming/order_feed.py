@@ -1,6 +1,13 @@
 """The order change feed applied continuously to the order table.
 
-The order table is kept as a base snapshot plus a change log.  The feed is
+Two layouts are offered.  :func:`start_upsert` keeps a materialized order
+table (:mod:`quayside.sinks.versioned`): every micro-batch is merged into the
+id-range buckets it touches and committed as the next table version, keyed by
+the batch id, so a replayed batch is skipped.  :func:`start` instead keeps a
+base snapshot plus a change log and resolves versions on read, which makes
+each batch an append.
+
+In the change-log layout the order table is a base snapshot plus a change log.  The feed is
 read as a stream and appended to the change log through Spark's file sink,
 whose metadata log makes every micro-batch land exactly once across
 failures and restarts.  The current table resolves, per order id, the
@@ -16,7 +23,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.changes import latest_versions
-from quayside.sinks import staged
+from quayside.sinks import staged, versioned
+
+#: Order ids per bucket of the materialized order table.
+BUCKET_WIDTH = 100_000
+
+
+def create_table(spark: SparkSession, snapshot: DataFrame, root: str, bucket_width: int = BUCKET_WIDTH) -> None:
+    """Write the order snapshot as version 0 of the materialized order table."""
+    versioned.create(spark, snapshot, root, "id", bucket_width)
+
+
+def _merge(current: DataFrame, batch: DataFrame) -> DataFrame:
+    return latest_versions(current, batch, "id", "updated_at")
+
+
+def start_upsert(spark: SparkSession, feed_dir: str, schema, root: str, checkpoint: str,
+                 available_now: bool = False, interval: str = "30 seconds",
+                 bucket_width: int = BUCKET_WIDTH) -> StreamingQuery:
+    """Upsert each micro-batch of the feed into the materialized order table."""
+    feed = spark.readStream.schema(schema).parquet(feed_dir)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        versioned.upsert(batch, batch_id + 1, root, _merge, "id", bucket_width)
+
+    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def table(spark: SparkSession, root: str) -> DataFrame:
+    """The materialized order table at its latest version."""
+    return versioned.read(spark, root)
 
 
 def start(spark: SparkSession, feed_dir: str, schema, log_dir: str, checkpoint: str,

@@ -105,3 +105,31 @@ def test_interrupted_attempt_is_never_read(spark, tmp_path):
     assert commits.write_batch(spark.createDataFrame([(2,)], "x int"), 0, root) is True
     assert commits.write_batch(spark.createDataFrame([(3,)], "x int"), 0, root) is False
     assert [(r.x, r.batch_id) for r in commits.read_committed(spark, root).collect()] == [(2, 0)]
+
+
+def test_order_feed_upsert_stream(spark, tmp_path):
+    from quayside.sinks import versioned
+    d = dt.datetime
+    schema = "id bigint, status string, updated_at timestamp_ntz"
+    base = spark.createDataFrame([(1, "placed", d(2025, 1, 1)), (2, "placed", d(2025, 1, 1)),
+                                  (250, "placed", d(2025, 1, 1))], schema)
+    inbox, root, ck = (str(tmp_path / n) for n in ("inbox", "orders", "ck"))
+    order_feed.create_table(spark, base, root, bucket_width=100)
+    _drop(spark, [(1, "paid", d(2025, 1, 3)), (3, "new", d(2025, 1, 2))], schema, f"{inbox}/a")
+    order_feed.start_upsert(spark, f"{inbox}/*", schema, root, ck, available_now=True, bucket_width=100) \
+              .awaitTermination()
+    # An older version and an exact repeat arriving later change nothing.
+    _drop(spark, [(1, "stale", d(2025, 1, 2)), (3, "new", d(2025, 1, 2))], schema, f"{inbox}/b")
+    order_feed.start_upsert(spark, f"{inbox}/*", schema, root, ck, available_now=True, bucket_width=100) \
+              .awaitTermination()
+    got = sorted((r.id, r.status) for r in order_feed.table(spark, root).collect())
+    assert got == [(1, "paid"), (2, "placed"), (3, "new"), (250, "placed")]
+    assert versioned.latest_version(spark, root) == 2
+    # Version 0 is still readable, and a replayed version is skipped.
+    assert versioned.read(spark, root, 0).count() == 3
+    again = spark.createDataFrame([(1, "replayed", d(2030, 1, 1))], schema)
+    assert versioned.upsert(again, 2, root, order_feed._merge, "id", 100) is False
+    # The untouched bucket of id 250 is shared, not rewritten.
+    m2 = {r.bucket: r.folder for r in spark.read.json(f"{root}/_versions/{2:020d}").collect()}
+    m0 = {r.bucket: r.folder for r in spark.read.json(f"{root}/_versions/{0:020d}").collect()}
+    assert m2[2] == m0[2] and m2[0] != m0[0]
