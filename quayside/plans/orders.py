@@ -46,6 +46,15 @@ def category_tree_units(lines: DataFrame, categories: DataFrame) -> DataFrame:
                        F.col("tree").cast("bigint").alias("tree_units"))
 
 
+def tree_share(tree: DataFrame) -> DataFrame:
+    """Each category's subtree units as a share of its root's subtree units."""
+    roots = tree.select(F.col("category_id").alias("root_id"), F.col("tree_units").alias("root_units"))
+    return (tree.join(roots, "root_id")
+                .select("category_id", "root_id", "tree_units", "root_units",
+                        F.try_divide(F.col("tree_units").cast("double"),
+                                     F.col("root_units").cast("double")).alias("share")))
+
+
 def approx_buyers(lines: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Estimated distinct customers per category.
 
@@ -81,5 +90,10 @@ def category_tree_units_job(spark: SparkSession, folder: str) -> DataFrame:
     return category_tree_units(sales_lines_of(t), t.categories)
 
 
+def category_tree_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = RetailTables(spark, folder)
+    return tree_share(category_tree_units(sales_lines_of(t), t.categories))
+
+
 def approx_distinct_buyers_per_category_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_buyers(sales_lines_of(RetailTables(spark, folder)))

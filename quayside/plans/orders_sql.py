@@ -27,3 +27,10 @@ SELECT CAST(c.id AS INTEGER) AS category_id, CAST(depth.root_id AS INTEGER) AS r
        CAST(tree.tree AS BIGINT) AS tree_units
 FROM categories c JOIN depth ON depth.id = c.id JOIN tree ON tree.id = c.id LEFT JOIN own ON own.id = c.id
 """
+
+CATEGORY_TREE_SHARE_SQL = f"""
+WITH t AS ({CATEGORY_TREE_SQL})
+SELECT t.category_id, t.root_id, t.tree_units, r.tree_units AS root_units,
+       CASE WHEN r.tree_units <> 0 THEN CAST(t.tree_units AS DOUBLE) / r.tree_units END AS share
+FROM t JOIN t r ON r.category_id = t.root_id
+"""

@@ -9,6 +9,11 @@
   its trimmed, lower-cased form, sizing drift such as ``POS`` or ``pos ``.
 * Late-created orders: per month and channel, the orders created more than
   a number of days after they were placed and their share.
+* Value per person: revenue, orders and average ticket after merging the
+  customer ids that share a normalized tax id.  Orders are aggregated per
+  customer first (map-side, so the walk-in customer's many orders are one
+  partial row per task), and only those per-customer rows meet the
+  customer table.
 """
 
 from __future__ import annotations
@@ -17,11 +22,33 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quayside.functions.dates import month_start
 from quayside.functions.text import trim_all
+from quayside.operators.metrics import revenue_frequency
 from quayside.sources.tables import RetailTables
 
 LATE_DAYS = 7
 
 
+def person_key(customers: DataFrame) -> DataFrame:
+    """``(customer_id, person_key)``: the normalized tax id, or the customer
+    id itself when the tax id is missing or blank."""
+    tax = F.upper(F.regexp_replace("tax_id", "[^0-9A-Za-z]", ""))
+    key = F.when(tax.isNotNull() & (tax != F.lit("")), F.concat(F.lit("tax:"), tax)) \
+           .otherwise(F.concat(F.lit("id:"), F.col("id").cast("string")))
+    return customers.select(F.col("id").alias("customer_id"), key.alias("person_key"))
+
+
+def value_by_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue, distinct orders and average ticket per person."""
+    per_customer = revenue_frequency(orders.where(F.col("customer_id").isNotNull()), ids_unique=True)
+    joined = per_customer.join(person_key(customers), "customer_id")
+    grouped = (joined.groupBy("person_key")
+                     .agg(F.count("*").cast("bigint").alias("customers"),
+                          F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+                          F.sum("frequency").cast("bigint").alias("frequency")))
+    ticket = F.try_divide(F.col("revenue").cast("decimal(24,2)"), F.col("frequency").cast("decimal(18,0)"))
+    return grouped.withColumn("avg_ticket", ticket.cast("double"))
+
+
 def duplicate_tax_ids(customers: DataFrame) -> DataFrame:
     """Customers sharing a normalized tax id: ``(tax_key, customer_id, customers)``."""
     keyed = (customers.select(F.upper(F.regexp_replace("tax_id", "[^0-9A-Za-z]", "")).alias("tax_key"),
@@ -61,5 +88,10 @@ def channel_spelling_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return channel_spelling(RetailTables(spark, folder).orders)
 
 
+def customer_value_by_person_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = RetailTables(spark, folder)
+    return value_by_person(t.orders, t.customers)
+
+
 def late_created_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_created(RetailTables(spark, folder).orders)

@@ -20,3 +20,17 @@ SELECT CAST(date_trunc('month', placed_at) AS DATE) AS month, channel, CAST(COUN
        CAST(COUNT(*) FILTER (WHERE created_at > placed_at + INTERVAL 7 DAY) AS DOUBLE) / COUNT(*) AS late_share
 FROM shop_orders GROUP BY 1, 2
 """
+
+VALUE_BY_PERSON_SQL = """
+WITH pc AS (SELECT customer_id, SUM(total) AS revenue, COUNT(DISTINCT id) AS frequency
+            FROM shop_orders WHERE customer_id IS NOT NULL GROUP BY 1),
+k AS (SELECT id AS customer_id,
+             CASE WHEN upper(regexp_replace(tax_id, '[^0-9A-Za-z]', '', 'g')) <> ''
+                  THEN 'tax:' || upper(regexp_replace(tax_id, '[^0-9A-Za-z]', '', 'g'))
+                  ELSE 'id:' || CAST(id AS VARCHAR) END AS person_key
+      FROM customers)
+SELECT person_key, CAST(COUNT(*) AS BIGINT) AS customers, CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(SUM(frequency) AS BIGINT) AS frequency,
+       CAST(SUM(revenue) AS DOUBLE) / SUM(frequency) AS avg_ticket
+FROM pc JOIN k USING (customer_id) GROUP BY person_key
+"""

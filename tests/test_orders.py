@@ -14,6 +14,7 @@ CASES = [
     (O.order_items_exact_dedup_job, OS.EXACT_DEDUP_SQL),
     (O.order_snapshot_upsert_job, OS.SNAPSHOT_UPSERT_SQL),
     (O.category_tree_units_job, OS.CATEGORY_TREE_SQL),
+    (O.category_tree_share_job, OS.CATEGORY_TREE_SHARE_SQL),
 ]
 
 

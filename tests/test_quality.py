@@ -11,6 +11,7 @@ CASES = [
     (Q.customer_duplicate_tax_ids_job, QS.DUPLICATE_TAX_IDS_SQL),
     (Q.channel_spelling_report_job, QS.CHANNEL_SPELLING_SQL),
     (Q.late_created_orders_job, QS.LATE_CREATED_SQL),
+    (Q.customer_value_by_person_job, QS.VALUE_BY_PERSON_SQL),
 ]
 
 
