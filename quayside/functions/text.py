@@ -13,7 +13,8 @@ from pyspark.sql import Column, functions as F
 
 #: The characters trimmed from cells: every character Python's
 #: ``str.isspace`` accepts (Unicode white space plus the ASCII separators
-#: 0x1C-0x1F), derived from that rule rather than listed by hand.
+#: 0x1C-0x1F; the highest is U+3000), derived from that rule rather than
+#: listed by hand.
 WHITESPACE = "".join(chr(i) for i in range(0x3001) if chr(i).isspace())
 
 #: One cell after a leading comma: a quoted cell ending at a comma or the end
