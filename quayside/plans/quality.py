@@ -10,7 +10,8 @@
 * Late-created orders: per month and channel, the orders created more than
   a number of days after they were placed and their share.
 * Value per person: revenue, orders and average ticket after merging the
-  customer ids that share a normalized tax id.  Orders are aggregated per
+  customer ids that share a normalized tax id, and the elite ranking by
+  person.  Orders are aggregated per
   customer first (map-side, so the walk-in customer's many orders are one
   partial row per task), and only those per-customer rows meet the
   customer table.
@@ -49,6 +50,28 @@ def value_by_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return grouped.withColumn("avg_ticket", ticket.cast("double"))
 
 
+def elite_by_person(orders: DataFrame, lines: DataFrame, customers: DataFrame,
+                    min_categories: int = 13, k: int = 10) -> DataFrame:
+    """The elite ranking with customer ids merged into persons.
+
+    Revenue and distinct orders come from :func:`value_by_person`; category
+    breadth counts distinct categories over the lines of all of a person's
+    ids.  The ``k`` persons with the highest average ticket among those
+    reaching ``min_categories`` are ranked, ties to the lower key.
+    """
+    from pyspark.sql import Window
+    keys = person_key(customers)
+    value = value_by_person(orders, customers)
+    breadth = (lines.where(F.col("customer_id").isNotNull()).select("customer_id", "category_id")
+                    .join(keys, "customer_id")
+                    .groupBy("person_key").agg(F.count_distinct("category_id").cast("bigint").alias("categories")))
+    order = [F.col("avg_ticket").desc_nulls_first(), F.col("person_key").asc()]
+    top = (value.join(breadth, "person_key").where(F.col("categories") >= F.lit(min_categories))
+                .orderBy(*order).limit(k))
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "person_key", "customers", "avg_ticket", "categories")
+
+
 def duplicate_tax_ids(customers: DataFrame) -> DataFrame:
     """Customers sharing a normalized tax id: ``(tax_key, customer_id, customers)``."""
     keyed = (customers.select(F.upper(F.regexp_replace("tax_id", "[^0-9A-Za-z]", "")).alias("tax_key"),
@@ -93,5 +116,11 @@ def customer_value_by_person_job(spark: SparkSession, folder: str) -> DataFrame:
     return value_by_person(t.orders, t.customers)
 
 
+def elite_by_person_job(spark: SparkSession, folder: str) -> DataFrame:
+    from quayside.operators.sales import sales_lines_of
+    t = RetailTables(spark, folder)
+    return elite_by_person(t.orders, sales_lines_of(t), t.customers)
+
+
 def late_created_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_created(RetailTables(spark, folder).orders)

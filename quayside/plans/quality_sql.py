@@ -34,3 +34,23 @@ SELECT person_key, CAST(COUNT(*) AS BIGINT) AS customers, CAST(SUM(revenue) AS D
        CAST(SUM(revenue) AS DOUBLE) / SUM(frequency) AS avg_ticket
 FROM pc JOIN k USING (customer_id) GROUP BY person_key
 """
+
+ELITE_BY_PERSON_SQL = f"""
+WITH v AS ({VALUE_BY_PERSON_SQL}),
+k AS (SELECT id AS customer_id,
+             CASE WHEN upper(regexp_replace(tax_id, '[^0-9A-Za-z]', '', 'g')) <> ''
+                  THEN 'tax:' || upper(regexp_replace(tax_id, '[^0-9A-Za-z]', '', 'g'))
+                  ELSE 'id:' || CAST(id AS VARCHAR) END AS person_key
+      FROM customers),
+lines AS (SELECT o.customer_id, p.category_id
+          FROM order_items oi JOIN shop_orders o ON oi.order_id = o.id
+          JOIN product_variants pv ON oi.product_variant_id = pv.id JOIN products p ON pv.product_id = p.id
+          WHERE o.customer_id IS NOT NULL),
+b AS (SELECT k.person_key, CAST(COUNT(DISTINCT l.category_id) AS BIGINT) AS categories
+      FROM lines l JOIN k USING (customer_id) GROUP BY 1),
+top AS (SELECT v.person_key, v.customers, v.avg_ticket, b.categories FROM v JOIN b USING (person_key)
+        WHERE b.categories >= 13 ORDER BY v.avg_ticket DESC NULLS FIRST, v.person_key LIMIT 10)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY avg_ticket DESC NULLS FIRST, person_key) AS INTEGER) AS rank,
+       person_key, customers, avg_ticket, categories
+FROM top
+"""
