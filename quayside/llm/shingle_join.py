@@ -34,6 +34,8 @@ WORDS = 5
 COMMON_SHARE = 0.01
 #: Sets that one task compares at once; larger clusters are compared in blocks of this size.
 BLOCK_SETS = 4000
+#: Shingles that one task counts, about.
+TASK_SHINGLES = 600_000
 
 
 def shingle_sets(texts: list[str], words: int = WORDS) -> list[np.ndarray]:
@@ -91,19 +93,21 @@ def _joined(column: pd.Series, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
-def shared_shingles(docs: DataFrame, common: np.ndarray, parts: int, threshold: int, words: int = WORDS) -> DataFrame:
+def shared_shingles(docs: DataFrame, common: np.ndarray, total: int, threshold: int, words: int = WORDS) -> DataFrame:
     """set, size, shared and rare of every set that shares enough shingles to be linked.
 
     ``shared`` are its shingles that other sets have too, as bytes; ``rare`` so
     many of the rarest that a similar set must have one of them.  Shingles
-    travel as arrays, a row for each pair of tasks.
+    travel as arrays, a row for each pair of tasks.  ``total`` is the number of
+    shingles of all documents.
     """
+    parts, set_parts = 1 + total // TASK_SHINGLES, 1 + total // (5 * TASK_SHINGLES)  # most shingles aren't shared
     columns = "sets binary, sizes binary, shingles binary, counts binary"
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
-            for first, last in slices(texts, 16 << 20):
+            for first, last in slices(texts, 4 << 20):
                 sets = {_name(s): s for s in shingle_sets(texts[first:last], words) if len(s)}
                 if sets:
                     sizes = np.array([len(s) for s in sets.values()])
@@ -111,7 +115,7 @@ def shared_shingles(docs: DataFrame, common: np.ndarray, parts: int, threshold:
                     known = np.isin(shingles, common)
                     names = np.repeat(np.array(list(sets), "int64"), sizes)
                     # A common shingle needs no count: it goes straight to its set's task.
-                    to = np.where(known, -1 - names % parts, (shingles % np.uint64(parts)).astype("int64"))
+                    to = np.where(known, -1 - names % set_parts, (shingles % np.uint64(parts)).astype("int64"))
                     yield _packed({"sets": names, "sizes": np.repeat(sizes, sizes).astype("uint32"), "shingles": shingles,
                                    "counts": np.where(known, 1 << 31, 0).astype("uint32")}, to, "part")
 
@@ -125,7 +129,7 @@ def shared_shingles(docs: DataFrame, common: np.ndarray, parts: int, threshold:
         counts = times[which].astype("uint32")
         keep = counts > 1
         names = names[keep]
-        return _packed({"sets": names, "sizes": sizes[keep], "shingles": shingles[keep], "counts": counts[keep]}, names % parts, "part")
+        return _packed({"sets": names, "sizes": sizes[keep], "shingles": shingles[keep], "counts": counts[keep]}, names % set_parts, "part")
 
     def select(rows: pd.DataFrame) -> pd.DataFrame:
         names, sizes, shingles, counts = (_joined(rows[column], kind) for column, kind in (
@@ -210,13 +214,12 @@ def near_copies(docs: DataFrame, threshold: int = 80, words: int = WORDS) -> Dat
     folder = fresh_folder(spark, "near-copies")
     shingle_counts(docs, words).write.parquet(f"{folder}/documents")
     counted = spark.read.parquet(f"{folder}/documents")
-    total = counted.count()
+    total, shingles = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     common = counted.select(F.inline("common")).groupBy("shingle").agg(F.sum("n").alias("n")).where(
         F.col("n") >= max(8, COMMON_SHARE * total))  # so few that their documents' mean size / COMMON_SHARE bounds them
     common = np.array([row[0] for row in common.select("shingle").collect()], "int64").view("uint64")
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared_shingles(docs, common, parts, threshold, words).write.parquet(f"{folder}/shared")
+    shared_shingles(docs, common, shingles, threshold, words).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     rare = shared.select("set", F.explode("rare").alias("shingle"))
     first = rare.groupBy("shingle").agg(F.min("set").alias("first"))
