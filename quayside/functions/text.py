@@ -18,8 +18,9 @@ from pyspark.sql import Column, functions as F
 WHITESPACE = "".join(chr(i) for i in range(0x3001) if chr(i).isspace())
 
 #: One cell after a leading comma: a quoted cell ending at a comma or the end
-#: of the line, or else any run of non-comma characters.
-_CELL = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+#: of the line, or else any run of non-comma characters.  The possessive
+#: repeats never go back, so a cell's length is not limited by the stack.
+_CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 
 def trim_all(c: Column) -> Column:

@@ -2,10 +2,9 @@
 
 An order snapshot and a feed of later versions are merged by keeping, per
 key, the version with the greatest ``updated_at``; a feed row wins a tie
-with the snapshot, and exact repeats count once.  The merge is one
-aggregate keyed by the order id with ``max_by`` over a (version, source)
-ordering, which Spark combines map-side, so each id ships at most one
-partial row per task and no window materialises an id's history.
+with the snapshot, and exact repeats count once.  Only the feed is
+aggregated, to its newest version per id; the snapshot, which has each id
+once, is then moved a single time, for one full outer join.
 """
 
 from __future__ import annotations
@@ -15,14 +14,16 @@ from pyspark.sql import DataFrame, functions as F
 
 def latest_versions(snapshot: DataFrame, feed: DataFrame, key: str = "id",
                     version: str = "updated_at") -> DataFrame:
-    """One row per key: the newest version among snapshot and feed rows."""
+    """One row per key: the newest version among snapshot and feed rows.
+
+    The snapshot has each key once."""
     cols = snapshot.columns
-    both = (snapshot.select(*cols, F.lit(0).alias("_src"))
-            .unionByName(feed.select(*cols, F.lit(1).alias("_src"))))
-    rank = F.struct(F.col(version), F.col("_src"))
     row = F.struct(*[F.col(f"`{c}`") for c in cols])
-    merged = both.groupBy(key).agg(F.max_by(row, rank).alias("_row"))
-    return merged.select(*[F.col("_row").getField(c).alias(c) for c in cols])
+    newest = feed.groupBy(key).agg(F.max_by(row, F.col(version)).alias("_new"))
+    both = snapshot.select(key, row.alias("_old")).join(newest, key, "full")
+    stays = F.col("_new").isNull() | (F.col("_old")[version] > F.col("_new")[version])
+    kept = F.when(stays & F.col("_old").isNotNull(), F.col("_old")).otherwise(F.col("_new"))
+    return both.select(kept.alias("_row")).select(*[F.col("_row").getField(c).alias(c) for c in cols])
 
 
 def exact_distinct(df: DataFrame) -> DataFrame:

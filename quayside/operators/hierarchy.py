@@ -1,38 +1,42 @@
 """Parent-pointer hierarchies: ancestors at any depth and subtree rollups.
 
-The closure (every node with each of its ancestors and the distance) is one
-recursive query: each step extends the paths found so far by one parent
-edge, and Spark iterates until no path grows.  A parent id that is not a
-node ends a chain, as does a null parent; ``max_depth`` bounds the walk so
-that a cycle cannot run forever.
+The closure (every node with each of its ancestors and the distance) doubles
+the length of the known paths in every step, so a chain of a thousand levels
+takes ten joins.  A parent id that is not a node ends a chain, as does a null
+parent.  A cycle is an error.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-_CLOSURE_SQL = """
-WITH RECURSIVE edges AS (
-    SELECT c.node AS n, c.parent AS a
-    FROM {nodes} c JOIN {nodes} p ON p.node = c.parent
-),
-up(n, a, d) AS (
-    SELECT DISTINCT node, node, 0 FROM {nodes}
-    UNION ALL
-    SELECT up.n, e.a, up.d + 1 FROM up JOIN edges e ON e.n = up.a WHERE up.d < {max_depth}
-)
-SELECT n, a, MIN(d) AS d FROM up GROUP BY n, a
-"""
+from quayside.session import fresh_folder
 
 
-def closure(nodes: DataFrame, node: str = "id", parent: str = "parent_id",
-            max_depth: int = 64) -> DataFrame:
+def closure(nodes: DataFrame, node: str = "id", parent: str = "parent_id") -> DataFrame:
     """``(node, ancestor, distance)`` for every node and each of its ancestors,
     itself included at distance 0."""
-    spark = nodes.sparkSession
-    pairs = spark.sql(_CLOSURE_SQL, nodes=nodes.select(F.col(node).alias("node"), F.col(parent).alias("parent")),
-                      max_depth=int(max_depth))
-    return pairs.select(F.col("n").alias(node), F.col("a").alias("ancestor"), F.col("d").alias("distance"))
+    spark, folder = nodes.sparkSession, fresh_folder(nodes.sparkSession, "ancestors")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")  # each step uses the last one twice
+        return spark.read.parquet(f"{folder}/{name}")
+
+    known = nodes.select(F.col(node).alias("n")).distinct()
+    paths = stored(known.select("n", F.col("n").alias("a"), F.lit(0).alias("d")), "paths-0")
+    jumps = stored(nodes.select(F.col(node).alias("n"), F.col(parent).alias("a"))
+                   .join(known.withColumnRenamed("n", "a"), "a").select("n", "a").distinct(), "jumps-0")
+    length, total = 1, paths.count()
+    while not jumps.isEmpty():
+        if length > total:
+            raise ValueError(f"{node} {jumps.first()['n']} is among its own ancestors")
+        further = jumps.select("n", F.col("a").alias("via"))
+        paths = stored(paths.union(further.join(paths.withColumnRenamed("n", "via"), "via").select(
+            "n", "a", F.col("d") + length)), f"paths-{2 * length}")
+        jumps = stored(further.join(jumps.withColumnRenamed("n", "via"), "via").select("n", "a"), f"jumps-{2 * length}")
+        length *= 2
+    return paths.groupBy("n", "a").agg(F.min("d").alias("d")).select(
+        F.col("n").alias(node), F.col("a").alias("ancestor"), F.col("d").alias("distance"))
 
 
 def rollup(nodes: DataFrame, values: DataFrame, node: str = "id", parent: str = "parent_id",

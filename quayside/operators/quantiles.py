@@ -24,12 +24,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def exact_quantiles(df: DataFrame, column: str, probs, buckets: int = 64) -> DataFrame:
+def exact_quantiles(df: DataFrame, column: str, probs, buckets: int | None = None) -> DataFrame:
     """Rows ``(q, value)`` for each probability with at least one value.
 
     Nulls (and NaN) are ignored; the result is empty for an empty column.
     """
     probs = [float(p) for p in probs]
+    buckets = buckets or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     counts = vals.groupBy("v").agg(F.count("*").alias("c"))
     cuts = [i / buckets for i in range(1, buckets)]
@@ -63,7 +64,7 @@ def exact_quantiles(df: DataFrame, column: str, probs, buckets: int = 64) -> Dat
     return picked.select("q", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("value"))
 
 
-def quantile_row(df: DataFrame, column: str, named_probs: dict, buckets: int = 64) -> DataFrame:
+def quantile_row(df: DataFrame, column: str, named_probs: dict, buckets: int | None = None) -> DataFrame:
     """One row with one column per named probability (null when the column is empty)."""
     qs = exact_quantiles(df, column, list(named_probs.values()), buckets)
     return qs.agg(*[F.max(F.when(F.col("q") == F.lit(float(p)), F.col("value"))).alias(name)

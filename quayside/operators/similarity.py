@@ -6,12 +6,9 @@ customer would emit every pair of items inside every basket as a row and
 send a hot customer's pairs through one task.  Instead:
 
 1. each customer's basket is gathered into one row (its size is bounded by
-   the number of distinct items, not by the data volume), with baskets
-   hash-partitioned over the cluster's cores so the NumPy work runs on all
-   of them (adaptive execution would otherwise fold a small shuffle into
-   one task);
-2. every partition of baskets accumulates its partial Gram matrix in memory
-   with NumPy and emits only its non-zero upper-triangle entries;
+   the number of distinct items, not by the data volume);
+2. every partition of baskets adds up its part of the Gram matrix with NumPy,
+   a bounded number of pairs at a time, and emits its non-zero upper triangle;
 3. a shuffle on the item pair sums the partial products (partial aggregation
    again), and the squared norms (one aggregate per item) finish the cosine.
 
@@ -26,9 +23,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-#: Largest item count for which a partition keeps a dense Gram matrix
-#: (4096 x 4096 float64 is 128 MiB); above it, pairs are reduced sparsely.
-DENSE_LIMIT = 4096
+#: Item pairs laid out at once, and pairs kept before partial sums are passed on.
+SLICE_PAIRS = 2_000_000
 
 
 def item_table(weights: DataFrame, item: str = "item", weight: str = "weight") -> DataFrame:
@@ -39,8 +35,8 @@ def item_table(weights: DataFrame, item: str = "item", weight: str = "weight") -
     return norms.withColumn("item_id", (F.dense_rank().over(Window.orderBy(item)) - 1).cast("int"))
 
 
-def _batch_pairs(sizes, ids, ws):
-    """Every within-basket pair of one batch, vectorised over all baskets.
+def _pair_slices(sizes, ids, ws, limit: int):
+    """Every within-basket pair of one batch, about ``limit`` pairs at a time.
 
     ``sizes`` are the basket lengths and ``ids``/``ws`` their concatenated
     items and weights.  Element ``j`` of a basket pairs with every later
@@ -49,53 +45,46 @@ def _batch_pairs(sizes, ids, ws):
     """
     import numpy as np
     starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    pos = np.arange(len(ids)) - starts
-    later = np.repeat(sizes, sizes) - pos - 1
-    total = int(later.sum())
-    if total == 0:
-        return None
-    left = np.repeat(np.arange(len(ids)), later)
-    first_of = np.cumsum(later) - later
-    right = left + 1 + (np.arange(total) - np.repeat(first_of, later))
-    ia, ib = ids[left], ids[right]
-    return np.minimum(ia, ib), np.maximum(ia, ib), ws[left] * ws[right]
-
-
-def _partial_gram(n_items: int, dense: bool):
+    later = np.repeat(sizes, sizes) - (np.arange(len(ids)) - starts) - 1
+    before = np.cumsum(later) - later
+    first = 0
+    while first < len(ids):
+        last = max(first + 1, int(np.searchsorted(before, before[first] + limit)))
+        own = later[first:last]
+        left = np.repeat(np.arange(first, last), own)
+        right = left + 1 + np.arange(len(left)) - np.repeat(before[first:last] - before[first], own)
+        if len(left):
+            yield np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right]), ws[left] * ws[right]
+        first = last
+
+
+def _partial_gram(n_items: int, limit: int = SLICE_PAIRS):
     import numpy as np
     import pandas as pd
 
+    def summed(flat, values):
+        keys, index = np.unique(flat, return_inverse=True)
+        return keys, np.bincount(index, weights=values, minlength=len(keys))
+
+    def rows(keys, sums):
+        return pd.DataFrame({"a": (keys // n_items).astype(np.int32), "b": (keys % n_items).astype(np.int32), "dot": sums})
+
     def run(batches):
-        gram = np.zeros(n_items * n_items if dense else 0, dtype=np.float64)
-        sparse_parts = []
+        keys, sums = np.zeros(0, np.int64), np.zeros(0)
         for pdf in batches:
             if pdf.empty:
                 continue
             sizes = pdf["ids"].map(len).to_numpy().astype(np.int64)
-            if sizes.sum() == 0:
-                continue
             ids = np.concatenate(pdf["ids"].to_numpy()).astype(np.int64)
             ws = np.concatenate(pdf["ws"].to_numpy()).astype(np.float64)
-            pairs = _batch_pairs(sizes, ids, ws)
-            if pairs is None:
-                continue
-            lo, hi, prod = pairs
-            flat = lo * n_items + hi
-            if dense:
-                gram += np.bincount(flat, weights=prod, minlength=n_items * n_items)
-            else:
-                sparse_parts.append(pd.Series(prod).groupby(flat).sum())
-        if dense:
-            nz = np.flatnonzero(gram)
-            vals = gram[nz]
-        elif sparse_parts:
-            s = pd.concat(sparse_parts).groupby(level=0).sum()
-            nz, vals = s.index.to_numpy(), s.to_numpy()
-        else:
-            nz, vals = np.array([], dtype=np.int64), np.array([], dtype=np.float64)
-        if len(nz):
-            yield pd.DataFrame({"a": (nz // n_items).astype(np.int32), "b": (nz % n_items).astype(np.int32),
-                                "dot": vals})
+            for lo, hi, product in _pair_slices(sizes, ids, ws, limit):
+                new_keys, new_sums = summed(lo * n_items + hi, product)
+                keys, sums = summed(np.append(keys, new_keys), np.append(sums, new_sums))
+                if len(keys) > limit:  # the shuffle adds up what comes in several parts
+                    yield rows(keys, sums)
+                    keys, sums = keys[:0], sums[:0]
+        if len(keys):
+            yield rows(keys, sums)
 
     return run
 
@@ -105,15 +94,12 @@ def pair_dot_products(weights: DataFrame, items: DataFrame, basket: str = "custo
     """Dot products ``(a, b, dot)`` (dense ids, ``a < b``) of every item pair
     sharing a basket, given the :func:`item_table` of the same weights."""
     n_items = items.count()
-    cores = weights.sparkSession.sparkContext.defaultParallelism
-    keyed = (weights.join(F.broadcast(items.select(item, "item_id")), item)
-                    .repartition(cores, basket))
+    keyed = weights.join(items.select(item, "item_id"), item)
     baskets = (keyed.groupBy(basket)
                     .agg(F.collect_list(F.struct(F.col("item_id").alias("i"),
                                                  F.col(weight).cast("double").alias("w"))).alias("bk"))
                     .select(F.col("bk.i").alias("ids"), F.col("bk.w").alias("ws")))
-    size = max(n_items, 1)
-    partial = baskets.mapInPandas(_partial_gram(size, size <= DENSE_LIMIT), "a int, b int, dot double")
+    partial = baskets.mapInPandas(_partial_gram(max(n_items, 1)), "a int, b int, dot double")
     return partial.groupBy("a", "b").agg(F.sum("dot").alias("dot"))
 
 

@@ -25,15 +25,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quayside.functions.cells import (cell_type, convert_or_fail, fraction_digits, integer_digits,
+from quayside.functions.cells import (TIMESTAMP, cell_type, convert_or_fail, fraction_digits, integer_digits,
                                       merged_type, spark_type, try_convert, type_bit, with_number_parts)
 from quayside.functions.text import blank_to_null
 from quayside.plans.profiling import null_counts
-from quayside.session import fresh_folder
+from quayside.session import fresh_folder, shared_root
 from quayside.sinks import staged
 from quayside.sources import csv_lines as CL
 from quayside.sources.tables import RetailTables
 
+#: Folder of the loaded tables, below the shared root.
+LOADED_TABLES = "loaded-tables"
+
 #: Files used by the single-file reports.
 RAW_SCAN_FILE = "stock_movements.csv"
 NORMALIZE_FILE = "variant_attribute_values.csv"
@@ -186,7 +189,10 @@ def parse_dates(lines: DataFrame, file_name: str = DATE_FILE, column: str = DATE
     """A date-time text column as timestamps and dates; invalid text fails."""
     rows = normalized_file(lines, file_name)
     where = F.concat(F.lit(f"{file_name} line "), F.col("line_no").cast("string"))
-    ts = convert_or_fail(F.col(f"`{column}`"), "timestamp_ntz", where)
+    text = F.col(f"`{column}`")
+    partial = text.isNotNull() & (cell_type(text) != F.lit(TIMESTAMP))  # a cast would accept a year alone
+    ts = F.when(partial, F.raise_error(F.concat(where, F.lit(": not a date: "), text)).cast("timestamp_ntz")).otherwise(
+        convert_or_fail(text, "timestamp_ntz", where))
     return rows.select("line_no", ts.alias("occurred_ts")).withColumn("occurred_day", F.to_date("occurred_ts"))
 
 
@@ -397,18 +403,23 @@ def date_parse_cast_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_load_validation_job(spark: SparkSession, folder: str) -> DataFrame:
-    return validate(_lines(spark, folder))
+    """Check every file and write the lines that would fail as a table beside the other job output."""
+    lines = _lines(spark, folder)
+    failing_lines(lines).write.parquet(fresh_folder(spark, "csv-failing-lines"))
+    return validate(lines)
 
 
 def schema_ddl_generation_job(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _lines(spark, folder)
-    ddl = schema_ddl(lines)
-    write_ddl_file(spark, ddl, fresh_folder(spark, "schema-ddl"))
+    target = fresh_folder(spark, "schema-ddl")
+    schema_ddl(_lines(spark, folder)).write.parquet(f"{target}/tables")  # used twice, inferred once
+    ddl = spark.read.parquet(f"{target}/tables")
+    write_ddl_file(spark, ddl, f"{target}/script")
     return ddl.select("table_name", "ddl")
 
 
 def csv_folder_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    return load_folder(spark, _lines(spark, folder), fresh_folder(spark, "csv-load"))
+    """Load into one fixed place, where readers find the latest complete load."""
+    return load_folder(spark, _lines(spark, folder), f"{shared_root(spark)}/{LOADED_TABLES}")
 
 
 def load_row_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,8 @@
   ties to the feed, exact repeats once) and written as a new table version.
 * Exact repeated order lines are removed.
 * Units are rolled up the category tree to every ancestor.
-* Distinct buyers per category are estimated with HyperLogLog++ (relative
-  error about 1%), and counted exactly for categories small enough for the
-  estimate's error to matter, so small counts stay exact.
+* Distinct buyers per category are estimated with HyperLogLog sketches
+  (relative error about 1%), which keep small counts exact.
 """
 
 from __future__ import annotations
@@ -19,9 +18,6 @@ from quayside.operators.sales import sales_lines_of
 from quayside.session import fresh_folder
 from quayside.sources.tables import RetailTables
 
-#: Below this estimate a category's buyers are counted exactly.
-EXACT_BELOW = 1000
-
 
 def merge_order_feed(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
     """The order table after applying the change feed."""
@@ -55,22 +51,15 @@ def tree_share(tree: DataFrame) -> DataFrame:
                                      F.col("root_units").cast("double")).alias("share")))
 
 
-def approx_buyers(lines: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct customers per category.
+def approx_buyers(lines: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Estimated distinct customers per category, from one sketch per category.
 
-    One HyperLogLog++ pass estimates every category; categories whose
-    estimate is under ``exact_below`` (at most one row per category of the
-    catalog) are then counted exactly over their own lines only.
+    Sketches keep small sets exactly and estimate large ones with a relative
+    error of about 1% at the default size.
     """
-    sel = lines.where(F.col("category_id").isNotNull() & F.col("customer_id").isNotNull()) \
-               .select("category_id", "customer_id")
-    est = sel.groupBy("category_id").agg(F.approx_count_distinct("customer_id", rsd).alias("est"))
-    small = est.where(F.col("est") < F.lit(exact_below)).select("category_id")
-    exact = (sel.join(F.broadcast(small), "category_id", "left_semi")
-                .groupBy("category_id").agg(F.count_distinct("customer_id").alias("exact")))
-    return (est.join(exact, "category_id", "left")
-               .select(F.col("category_id").cast("int"),
-                       F.coalesce("exact", "est").cast("bigint").alias("buyers")))
+    sel = lines.where(F.col("category_id").isNotNull() & F.col("customer_id").isNotNull())
+    return sel.groupBy(F.col("category_id").cast("int").alias("category_id")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log2_size)).cast("bigint").alias("buyers"))
 
 
 # -- entry points ------------------------------------------------------------

@@ -62,7 +62,7 @@ def elite_by_person(orders: DataFrame, lines: DataFrame, customers: DataFrame,
     from pyspark.sql import Window
     keys = person_key(customers)
     value = value_by_person(orders, customers)
-    breadth = (lines.where(F.col("customer_id").isNotNull()).select("customer_id", "category_id")
+    breadth = (lines.where(F.col("customer_id").isNotNull()).select("customer_id", "category_id").distinct()
                     .join(keys, "customer_id")
                     .groupBy("person_key").agg(F.count_distinct("category_id").cast("bigint").alias("categories")))
     order = [F.col("avg_ticket").desc_nulls_first(), F.col("person_key").asc()]

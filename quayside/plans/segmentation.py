@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from quayside.functions.dates import month_start
 from quayside.operators.metrics import (category_diversity, category_units, revenue_frequency,
                                         with_average_ticket)
 from quayside.operators.sales import sales_lines_of, with_category_names
@@ -83,11 +84,48 @@ def elite_analysis(tables: RetailTables, min_categories: int = MIN_CATEGORIES, k
     return metrics, cohort, cohort_lines(cohort, lines, tables.categories)
 
 
+def elite_category_quantities(tables: RetailTables, min_categories: int = MIN_CATEGORIES,
+                              k: int = TOP_K) -> DataFrame:
+    """Quantity per cohort customer and category, from one pass over the lines.
+
+    Lines are added up per customer and category.  These few rows a customer
+    give the breadth that the cohort is chosen by, and come along with it.
+    """
+    lines = sales_lines_of(tables).where(F.col("customer_id").isNotNull())
+    per_category = lines.groupBy("customer_id", "category_id").agg(F.sum("quantity").alias("quantity"))
+    bought = per_category.groupBy("customer_id").agg(
+        F.count("category_id").alias("categories"), F.collect_list(F.struct("category_id", "quantity")).alias("bought"))
+    rf = revenue_frequency(tables.orders.where(F.col("customer_id").isNotNull()), ids_unique=True)
+    cohort = eligible_customers(with_average_ticket(rf.join(bought, "customer_id")), min_categories)
+    return with_category_names(cohort.orderBy(*_ticket_order()).limit(k).select("customer_id", F.inline("bought")),
+                               tables.categories)
+
+
+def elite_cohort_trend(tables: RetailTables, min_categories: int = MIN_CATEGORIES, k: int = TOP_K) -> DataFrame:
+    """The cohort's revenue and category mix per month with orders.
+
+    The cohort is chosen once over all data.  Customers and revenue come from
+    the orders and repeat on each category's row; a month without category
+    lines has one row without category.
+    """
+    _, cohort, _ = elite_analysis(tables, min_categories, k)
+    chosen = cohort.select("customer_id").collect()  # k rows
+    members = F.broadcast(tables.spark.createDataFrame(chosen, cohort.select("customer_id").schema))
+    month = month_start("placed_at").alias("month")
+    months = tables.orders.join(members, "customer_id", "left_semi").groupBy(month).agg(
+        F.count_distinct("customer_id").alias("active_customers"), F.sum("total").cast("decimal(38,2)").alias("month_revenue"))
+    mine = with_category_names(sales_lines_of(tables).join(members, "customer_id", "left_semi"), tables.categories)
+    mix = mine.groupBy(month, "category_id", "category_name").agg(F.sum("quantity").cast("bigint").alias("units"))
+    everything = F.sum("units").over(Window.partitionBy("month"))
+    share = F.try_divide(F.col("units").cast("double"), everything.cast("double"))
+    return months.join(mix.withColumn("unit_share", share), "month", "left").select(
+        "month", "category_id", "category_name", "units", "unit_share", "active_customers", "month_revenue")
+
+
 def elite_top_category(tables: RetailTables, min_categories: int = MIN_CATEGORIES,
                        k: int = TOP_K, n: int = 1) -> DataFrame:
     """The category where the elite cohort bought most units."""
-    _, _, lines = elite_analysis(tables, min_categories, k)
-    units = category_units(lines)
+    units = category_units(elite_category_quantities(tables, min_categories, k))
     return (units.orderBy(F.col("units").desc_nulls_last(), F.col("category_id").asc())
                  .limit(n).select("category_id", "category_name", "units"))
 
@@ -104,8 +142,11 @@ def elite_top_customers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def elite_category_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, lines = elite_analysis(RetailTables(spark, folder))
-    return category_ranking(lines)
+    return category_ranking(elite_category_quantities(RetailTables(spark, folder)))
+
+
+def elite_cohort_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return elite_cohort_trend(RetailTables(spark, folder))
 
 
 def join_cohort_lines_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,3 +79,15 @@ WITH {SALES_LINES_CTE}
 SELECT line_id, order_id, customer_id, placed_at, channel, total, product_variant_id,
        product_id, product_name, category_id, quantity FROM lines
 """
+
+ELITE_COHORT_TREND_SQL = _METRICS + """,
+months AS (SELECT CAST(date_trunc('month', placed_at) AS DATE) AS month, COUNT(DISTINCT customer_id) AS active_customers,
+                  CAST(SUM(total) AS DECIMAL(38,2)) AS month_revenue
+           FROM shop_orders WHERE customer_id IN (SELECT customer_id FROM elite) GROUP BY 1),
+mix AS (SELECT CAST(date_trunc('month', l.placed_at) AS DATE) AS month, l.category_id, c.name AS category_name,
+               CAST(SUM(l.quantity) AS BIGINT) AS units
+        FROM lines l JOIN elite e ON l.customer_id = e.customer_id JOIN categories c ON l.category_id = c.id GROUP BY 1, 2, 3)
+SELECT month, category_id, category_name, units, CAST(units AS DOUBLE) / NULLIF(SUM(units) OVER (PARTITION BY month), 0) AS unit_share,
+       active_customers, month_revenue
+FROM months LEFT JOIN mix USING (month)
+"""

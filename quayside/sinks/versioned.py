@@ -1,71 +1,73 @@
 """A versioned table bucketed by key range, upserted in place batch by batch.
 
-Rows live in bucket folders keyed by ``key div bucket_width``; a version is
-a manifest naming the folder that holds each bucket.  An upsert reads only
-the buckets its rows touch, merges them with the new rows, writes those
-buckets into a fresh folder and commits a new manifest; untouched buckets
-are shared with the previous version.  Order ids grow with time and a change
-feed mostly revises recent orders, so a batch rewrites a few recent buckets,
-not the table.
-
-Committing a manifest that names its version makes an upsert idempotent: a
-replayed batch finds its version committed and does nothing.  Nothing is
-overwritten or deleted; readers always see a complete version.
+Rows live in partitions named by the write that made them and by bucket
+(``key div bucket_width``); a version is a manifest naming the write that holds
+each bucket.  An upsert joins the manifest with the buckets its rows touch,
+merges those buckets with the new rows and commits a new manifest; untouched
+buckets are shared with the previous version.  Order ids grow with time and a
+change feed mostly revises recent orders, so a batch rewrites a few recent
+buckets, not the table.
+
+An upsert always merges and commits the next version.  With a merge that keeps
+the newest row, a replayed batch changes nothing, whatever numbers a stream
+gives its batches.  Nothing is overwritten or deleted; readers always see a
+complete version.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-_MANIFEST = "bucket bigint, folder string"
+_MANIFEST = "bucket bigint, written string, bucket_width bigint"
 
 
 def _manifest_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/_versions/{version:020d}"
 
 
-def _versions(spark: SparkSession, root: str) -> DataFrame | None:
+def latest_version(spark: SparkSession, root: str) -> int | None:
     try:
-        return (spark.read.schema(_MANIFEST).json(f"{root.rstrip('/')}/_versions/*")
-                     .withColumn("version", F.regexp_extract(F.col("_metadata.file_path"),
-                                                             r"/_versions/([0-9]+)/", 1).cast("bigint")))
+        paths = spark.read.schema(_MANIFEST).json(f"{root.rstrip('/')}/_versions/*").select("_metadata.file_path")
+        newest = paths.agg(F.max(F.regexp_extract("file_path", r"/_versions/([0-9]+)/", 1))).first()[0]
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-
-
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    v = _versions(spark, root)
-    if v is None:
-        return None
-    row = v.agg(F.max("version")).first()
-    return None if row[0] is None else int(row[0])
+    return None if newest is None else int(newest)
 
 
 def _manifest(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.schema(_MANIFEST).json(_manifest_path(root, version))
 
 
-def _write_buckets(df: DataFrame, root: str, key: str, bucket_width: int, tag: str) -> str:
-    folder = f"{root.rstrip('/')}/data/{tag}-{uuid.uuid4().hex[:8]}"
-    (df.withColumn("bucket", F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint"))
-       .repartition("bucket").write.partitionBy("bucket").parquet(folder))
-    return folder
+def _bucket(key: str, bucket_width: int) -> Column:
+    return F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint")
 
 
-def _commit(spark: SparkSession, root: str, version: int, entries: DataFrame) -> None:
+def _write(df: DataFrame, root: str, key: str, bucket_width: int, version: int) -> str:
+    written = f"v{version}-{uuid.uuid4().hex[:8]}"
+    (df.withColumn("bucket", _bucket(key, bucket_width))
+       .repartition("bucket").write.partitionBy("bucket").parquet(f"{root.rstrip('/')}/data/written={written}"))
+    return written
+
+
+def _commit(root: str, version: int, entries: DataFrame) -> None:
     entries.coalesce(1).write.mode("errorifexists").json(_manifest_path(root, version))
 
 
+def _rows(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
+    """The rows of a manifest's buckets; Spark prunes the other partitions."""
+    return (spark.read.parquet(f"{root.rstrip('/')}/data")
+            .join(manifest.select("written", "bucket"), ["written", "bucket"], "left_semi").drop("written", "bucket"))
+
+
 def create(spark: SparkSession, df: DataFrame, root: str, key: str = "id", bucket_width: int = 100_000) -> int:
-    """Write ``df`` as version 0 of a new table below ``root``."""
-    folder = _write_buckets(df, root, key, bucket_width, "v0")
-    buckets = df.select(F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint").alias("bucket")).distinct()
-    _commit(spark, root, 0, buckets.select("bucket", F.concat(F.lit(folder + "/bucket="),
-                                                              F.col("bucket").cast("string")).alias("folder")))
+    """Write ``df`` as version 0 of a new table below ``root``, which keeps the bucket width."""
+    written = _write(df, root, key, bucket_width, 0)
+    _commit(root, 0, df.select(_bucket(key, bucket_width).alias("bucket")).distinct().select(
+        "bucket", F.lit(written).alias("written"), F.lit(bucket_width).alias("bucket_width")))
     return 0
 
 
@@ -74,35 +76,27 @@ def read(spark: SparkSession, root: str, version: int | None = None) -> DataFram
     version = latest_version(spark, root) if version is None else version
     if version is None:
         raise ValueError(f"no table below {root}")
-    folders = [r.folder for r in _manifest(spark, root, version).select("folder").collect()]
-    return spark.read.parquet(*folders)
+    return _rows(spark, root, _manifest(spark, root, version))
 
 
-def upsert(batch: DataFrame, version: int, root: str, merge, key: str = "id",
-           bucket_width: int = 100_000) -> bool:
-    """Merge ``batch`` into the table as ``version``; False if already committed.
+def upsert(batch: DataFrame, root: str, merge, key: str = "id") -> int:
+    """Merge ``batch`` into the table and return the new version.
 
     ``merge(current_rows, batch)`` returns the merged rows of the touched
-    buckets.  ``version`` must follow the latest committed version.
+    buckets.
     """
     spark = batch.sparkSession
     latest = latest_version(spark, root)
     if latest is None:
         raise ValueError(f"no table below {root}")
-    if latest >= version:
-        return False
-    bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint")
-    touched = [r.b for r in batch.select(bucket.alias("b")).distinct().collect()]
     manifest = _manifest(spark, root, latest)
-    current_folders = [r.folder for r in manifest.where(F.col("bucket").isin(touched)).collect()]
+    first = manifest.select("bucket_width").first()
+    if first is None:
+        raise ValueError(f"the table below {root} was created without rows, so it has no bucket width")
+    touched = batch.select(_bucket(key, first[0]).alias("bucket")).distinct()
     cols = batch.columns
-    if current_folders:
-        current = spark.read.parquet(*current_folders).select(*cols)
-    else:
-        current = spark.createDataFrame([], batch.schema)
-    merged = merge(current, batch.select(*cols))
-    folder = _write_buckets(merged, root, key, bucket_width, f"v{version}")
-    fresh = spark.createDataFrame([(b, f"{folder}/bucket={b}") for b in touched], _MANIFEST)
-    kept = manifest.where(~F.col("bucket").isin(touched)).select("bucket", "folder")
-    _commit(spark, root, version, kept.unionByName(fresh))
-    return True
+    current = _rows(spark, root, manifest.join(touched, "bucket", "left_semi")).select(*cols)
+    written = _write(merge(current, batch.select(*cols)), root, key, first[0], latest + 1)
+    fresh = touched.select("bucket", F.lit(written).alias("written"), F.lit(first[0]).alias("bucket_width"))
+    _commit(root, latest + 1, manifest.join(touched, "bucket", "left_anti").unionByName(fresh))
+    return latest + 1

@@ -50,17 +50,16 @@ def headers(lines: DataFrame) -> DataFrame:
     """One row per CSV file: ``file_name, table_name, header_no, header`` (the
     header's cells, names trimmed), ``column_count`` and ``data_rows`` (lines
     after the header; line numbers are unique within a file).  Works on raw
-    or :func:`parsed` lines."""
+    or :func:`parsed` lines.  One aggregate finds them, so each task passes on
+    a single line per file."""
     csv = csv_only(lines)
-    first = csv.groupBy("file_name").agg(F.min("line_no").alias("header_no"),
-                                         F.count("*").alias("line_count"))
-    head = (csv.join(first, "file_name")
-               .where(F.col("line_no") == F.col("header_no"))
-               .select("file_name", "header_no", "line_count",
-                       F.transform(_cells(csv), trim_all).alias("header")))
-    return head.select("file_name", table_name_of(F.col("file_name")).alias("table_name"), "header_no",
-                       "header", F.size("header").cast("int").alias("column_count"),
-                       (F.col("line_count") - F.lit(1)).alias("data_rows"))
+    text = "cells" if "cells" in lines.columns else "line"
+    first = csv.groupBy("file_name").agg(F.min("line_no").alias("header_no"), F.count("*").alias("line_count"),
+                                         F.min_by(text, "line_no").alias(text))
+    return (first.withColumn("header", F.transform(_cells(first), trim_all))
+            .select("file_name", table_name_of(F.col("file_name")).alias("table_name"), "header_no",
+                    "header", F.size("header").cast("int").alias("column_count"),
+                    (F.col("line_count") - F.lit(1)).alias("data_rows")))
 
 
 def data_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:

@@ -27,19 +27,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``partitions`` tasks (default: the
-    cluster's default parallelism) when it has fewer.
-
-    A small table stored as one Parquet row group is read by one task; for
-    CPU-heavy row work (parsing text lines) that task would do everything.
-    A large table already has at least as many splits as the cluster has
-    cores and is returned unchanged, without a shuffle.
-    """
-    want = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
-
-
 @dataclass
 class RetailTables:
     """Lazy handles on the tables of one export folder."""
@@ -83,7 +70,5 @@ class RetailTables:
 
     @property
     def csv_lines(self) -> DataFrame:
-        """The raw export lines, spread over the cluster for parsing."""
-        if "csv_lines/spread" not in self._cache:
-            self._cache["csv_lines/spread"] = spread(self.table(CSV_LINES))
-        return self._cache["csv_lines/spread"]
+        """The raw export lines."""
+        return self.table(CSV_LINES)

@@ -20,27 +20,50 @@ def _marker(root: str, batch_id: int, part: str) -> str:
     return f"{root.rstrip('/')}/_commits/{batch_id:020d}-{part}"
 
 
-def _committed(spark: SparkSession, root: str):
+def _read(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
     try:
-        return spark.read.schema(_MARKER_SCHEMA).json(f"{root.rstrip('/')}/_commits/*")
+        return spark.read.schema(schema).json(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
 
 
+def _committed(spark: SparkSession, root: str) -> DataFrame | None:
+    return _read(spark, _MARKER_SCHEMA, f"{root.rstrip('/')}/_commits/*")
+
+
 def is_committed(spark: SparkSession, root: str, batch_id: int, part: str = "0") -> bool:
-    markers = _committed(spark, root)
-    if markers is None:
-        return False
-    mine = markers.where((F.col("batch_id") == F.lit(batch_id)) & (F.col("part") == F.lit(part)))
-    return not mine.isEmpty()
+    marker = _read(spark, _MARKER_SCHEMA, _marker(root, batch_id, part))
+    return marker is not None and not marker.isEmpty()
+
+
+def running_query(spark: SparkSession) -> str:
+    """The id of the streaming query that runs this batch; empty outside of one.
+    A query keeps its id as long as its checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
+def _claim(spark: SparkSession, root: str, query: str) -> None:
+    """Make ``query`` the one that writes below ``root``, or fail if another does.
+
+    Another query, such as one with a new checkpoint, numbers its batches anew;
+    they would be taken for ones that are committed."""
+    path = f"{root.rstrip('/')}/_query"
+    owner = _read(spark, "query string", path)
+    first = None if owner is None else owner.first()
+    if first is None:
+        spark.createDataFrame([(query,)], "query string").coalesce(1).write.mode("errorifexists").json(path)
+    elif first["query"] != query:
+        raise ValueError(f"{root} holds batches of another streaming query ({first['query']}); "
+                         "resume it from its checkpoint or write to a new folder")
 
 
-def write_batch(df: DataFrame, batch_id: int, root: str, part: str = "0") -> bool:
+def write_batch(df: DataFrame, batch_id: int, root: str, part: str = "0", query: str | None = None) -> bool:
     """Write one micro-batch (or one named part of it) below ``root`` exactly
     once; returns False when it was already committed."""
     spark = df.sparkSession
+    _claim(spark, root, running_query(spark) if query is None else query)
     if is_committed(spark, root, batch_id, part):
         return False
     folder = f"{root.rstrip('/')}/batches/{batch_id:020d}-{part}-{uuid.uuid4().hex[:8]}"

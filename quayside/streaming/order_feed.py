@@ -2,8 +2,9 @@
 
 Two layouts are offered.  :func:`start_upsert` keeps a materialized order
 table (:mod:`quayside.sinks.versioned`): every micro-batch is merged into the
-id-range buckets it touches and committed as the next table version, keyed by
-the batch id, so a replayed batch is skipped.  :func:`start` instead keeps a
+id-range buckets it touches and committed as the next table version.  The newest
+row wins, so a replayed batch, or a new checkpoint that starts again, changes
+nothing that is newer.  :func:`start` instead keeps a
 base snapshot plus a change log and resolves versions on read, which makes
 each batch an append.
 
@@ -39,13 +40,12 @@ def _merge(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def start_upsert(spark: SparkSession, feed_dir: str, schema, root: str, checkpoint: str,
-                 available_now: bool = False, interval: str = "30 seconds",
-                 bucket_width: int = BUCKET_WIDTH) -> StreamingQuery:
+                 available_now: bool = False, interval: str = "30 seconds") -> StreamingQuery:
     """Upsert each micro-batch of the feed into the materialized order table."""
     feed = spark.readStream.schema(schema).parquet(feed_dir)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        versioned.upsert(batch, batch_id + 1, root, _merge, "id", bucket_width)
+        versioned.upsert(batch, root, _merge, "id")
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

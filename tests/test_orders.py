@@ -68,6 +68,3 @@ def test_approx_buyers_within_bounds(spark, scale):
             assert got[k] == n
         else:
             assert abs(got[k] - n) <= 0.05 * n
-    forced = {r.category_id: r.buyers for r in O.approx_buyers(lines, exact_below=0).collect()}
-    for k, n in exact.items():
-        assert abs(forced[k] - n) <= 0.05 * n + 1

@@ -80,15 +80,3 @@ def test_similarity_and_all_targets_brute_force(spark):
     for t in all_names:
         single = [(r.rank, r.product_name, r.similarity) for r in R.recommend(w, t, 5).collect()]
         assert sorted(by_target[t]) == single
-
-
-def test_dense_limit_fallback_matches(spark, monkeypatch):
-    from quayside.operators import similarity as S
-    rows = [(c, f"p{(c * j) % 9}", 1 + (c + j) % 2) for c in range(1, 30) for j in range(1, 4)]
-    w = _weights(spark, rows)
-    dense = {(r.item, r.other_item): r.similarity for r in R.item_similarity(w).collect()}
-    monkeypatch.setattr(S, "DENSE_LIMIT", 2)
-    sparse = {(r.item, r.other_item): r.similarity for r in R.item_similarity(w).collect()}
-    assert dense.keys() == sparse.keys()
-    for k in dense:
-        assert dense[k] == pytest.approx(sparse[k], rel=1e-12)

@@ -10,6 +10,7 @@ CASES = [
     (S.elite_top_category_job, SS.ELITE_TOP_CATEGORY_SQL),
     (S.elite_top_customers_job, SS.ELITE_TOP_CUSTOMERS_SQL),
     (S.elite_category_ranking_job, SS.ELITE_CATEGORY_RANKING_SQL),
+    (S.elite_cohort_trend_job, SS.ELITE_COHORT_TREND_SQL),
     (S.join_cohort_lines_job, SS.COHORT_LINES_SQL),
     (S.join_customer_metrics_job, SS.CUSTOMER_METRICS_SQL),
     (S.filter_min_diversity_job, SS.MIN_DIVERSITY_SQL),

@@ -1,4 +1,6 @@
 import datetime as dt
+
+import pytest
 import decimal
 import os
 
@@ -116,20 +118,29 @@ def test_order_feed_upsert_stream(spark, tmp_path):
     inbox, root, ck = (str(tmp_path / n) for n in ("inbox", "orders", "ck"))
     order_feed.create_table(spark, base, root, bucket_width=100)
     _drop(spark, [(1, "paid", d(2025, 1, 3)), (3, "new", d(2025, 1, 2))], schema, f"{inbox}/a")
-    order_feed.start_upsert(spark, f"{inbox}/*", schema, root, ck, available_now=True, bucket_width=100) \
-              .awaitTermination()
+    order_feed.start_upsert(spark, f"{inbox}/*", schema, root, ck, available_now=True).awaitTermination()
     # An older version and an exact repeat arriving later change nothing.
     _drop(spark, [(1, "stale", d(2025, 1, 2)), (3, "new", d(2025, 1, 2))], schema, f"{inbox}/b")
-    order_feed.start_upsert(spark, f"{inbox}/*", schema, root, ck, available_now=True, bucket_width=100) \
-              .awaitTermination()
+    order_feed.start_upsert(spark, f"{inbox}/*", schema, root, ck, available_now=True).awaitTermination()
     got = sorted((r.id, r.status) for r in order_feed.table(spark, root).collect())
     assert got == [(1, "paid"), (2, "placed"), (3, "new"), (250, "placed")]
     assert versioned.latest_version(spark, root) == 2
-    # Version 0 is still readable, and a replayed version is skipped.
+    # Version 0 is still readable, and the untouched bucket of id 250 is shared.
     assert versioned.read(spark, root, 0).count() == 3
-    again = spark.createDataFrame([(1, "replayed", d(2030, 1, 1))], schema)
-    assert versioned.upsert(again, 2, root, order_feed._merge, "id", 100) is False
-    # The untouched bucket of id 250 is shared, not rewritten.
-    m2 = {r.bucket: r.folder for r in spark.read.json(f"{root}/_versions/{2:020d}").collect()}
-    m0 = {r.bucket: r.folder for r in spark.read.json(f"{root}/_versions/{0:020d}").collect()}
+    m2 = {r.bucket: r.written for r in spark.read.json(f"{root}/_versions/{2:020d}").collect()}
+    m0 = {r.bucket: r.written for r in spark.read.json(f"{root}/_versions/{0:020d}").collect()}
     assert m2[2] == m0[2] and m2[0] != m0[0]
+    # A new checkpoint numbers its batches from 0 again; newer orders still arrive.
+    _drop(spark, [(1, "shipped", d(2025, 2, 1)), (4, "new", d(2025, 2, 1))], schema, f"{inbox}/c")
+    order_feed.start_upsert(spark, f"{inbox}/*", schema, root, f"{ck}-new", available_now=True).awaitTermination()
+    got = sorted((r.id, r.status) for r in order_feed.table(spark, root).collect())
+    assert got == [(1, "shipped"), (2, "placed"), (3, "new"), (4, "new"), (250, "placed")]
+
+
+def test_a_table_takes_batches_of_one_query_only(spark, tmp_path):
+    root = str(tmp_path / "out")
+    df = spark.createDataFrame([(1,)], "x int")
+    assert commits.write_batch(df, 0, root, query="first") is True
+    assert commits.write_batch(df, 0, root, query="first") is False
+    with pytest.raises(ValueError, match="another streaming query"):
+        commits.write_batch(df, 0, root, query="second")
