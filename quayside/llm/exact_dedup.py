@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from quayside.session import fresh_folder
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+WRITE_BUFFER_MB = 4
 
 
 def sha256_hex(text: Column) -> Column:
@@ -36,6 +37,8 @@ def update_state(spark: SparkSession, folder: str, state: str,
     """
     session = spark.newSession()  # the state store setting must not leak into the caller's session
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # RocksDB reserves a file of this size in advance for each partition of the state.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB", WRITE_BUFFER_MB)
     schema = spark.read.parquet(folder).select("doc_id", "text").schema
     # A stream takes a table that is one file, not a folder, only as a pattern.
     pattern = f"{folder.rstrip('/')[:-1]}[{folder.rstrip('/')[-1]}]"
