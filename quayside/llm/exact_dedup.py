@@ -29,7 +29,7 @@ def sha256_hex(text: Column) -> Column:
 
 def update_state(spark: SparkSession, folder: str, state: str,
                  digest: Callable[[Column], Column] = sha256_hex) -> DataFrame:
-    """Feed the folder's new files into the state at ``state`` and return the state.
+    """Feed the folder's new files into the state at ``state`` and return what is known.
 
     Columns: digest, doc_id (the largest one seen), path (the file that holds
     that row), n (rows seen).  Calling it again with the same ``state`` reads
@@ -46,12 +46,14 @@ def update_state(spark: SparkSession, folder: str, state: str,
             .select(digest(F.coalesce("text", F.lit(""))).alias("digest"),
                     F.struct("doc_id", F.col("_metadata.file_path").alias("path")).alias("row"))
             .groupBy("digest").agg(F.max("row").alias("row"), F.count(F.lit(1)).alias("n")))
-    (seen.writeStream.format("noop").outputMode("update")
+
+    def store(changed: DataFrame, _: int) -> None:
+        changed.write.mode("append").parquet(f"{state}-changes")  # a repeated batch adds equal rows
+
+    (seen.writeStream.foreachBatch(store).outputMode("update")
      .option("checkpointLocation", state).trigger(availableNow=True).start().awaitTermination())
-    stored = session.read.format("statestore").load(state)
-    row, n = (stored.schema["value"].dataType[i].name for i in (0, 1))
-    return stored.select("key.digest", F.col("value")[row]["doc_id"].alias("doc_id"),
-                         F.col("value")[row]["path"].alias("path"), F.col("value")[n].alias("n"))
+    newest = spark.read.parquet(f"{state}-changes").groupBy("digest").agg(F.max(F.struct("n", "row")).alias("last"))
+    return newest.select("digest", "last.row.doc_id", "last.row.path", "last.n")
 
 
 def exact_copies(spark: SparkSession, folder: str, state: str | None = None,
