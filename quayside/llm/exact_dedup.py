@@ -35,14 +35,10 @@ def update_state(spark: SparkSession, folder: str, state: str,
     that row), n (rows seen).  Calling it again with the same ``state`` reads
     only files that arrived since.
     """
-    session = spark.newSession()  # the state store setting must not leak into the caller's session
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    # RocksDB reserves a file of this size in advance for each partition of the state.
-    session.conf.set("spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB", WRITE_BUFFER_MB)
     schema = spark.read.parquet(folder).select("doc_id", "text").schema
     # A stream takes a table that is one file, not a folder, only as a pattern.
     pattern = f"{folder.rstrip('/')[:-1]}[{folder.rstrip('/')[-1]}]"
-    seen = (session.readStream.schema(schema).parquet(pattern)
+    seen = (spark.readStream.schema(schema).parquet(pattern)
             .select(digest(F.coalesce("text", F.lit(""))).alias("digest"),
                     F.struct("doc_id", F.col("_metadata.file_path").alias("path")).alias("row"))
             .groupBy("digest").agg(F.max("row").alias("row"), F.count(F.lit(1)).alias("n")))
@@ -50,8 +46,19 @@ def update_state(spark: SparkSession, folder: str, state: str,
     def store(changed: DataFrame, _: int) -> None:
         changed.write.mode("append").parquet(f"{state}-changes")  # a repeated batch adds equal rows
 
-    (seen.writeStream.foreachBatch(store).outputMode("update")
-     .option("checkpointLocation", state).trigger(availableNow=True).start().awaitTermination())
+    # RocksDB reserves a file of the buffer's size in advance for each partition of the state.
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+                "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": str(WRITE_BUFFER_MB)}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        query = (seen.writeStream.foreachBatch(store).outputMode("update")
+                 .option("checkpointLocation", state).trigger(availableNow=True).start())
+    finally:  # a query keeps the settings it started with
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    query.awaitTermination()
     newest = spark.read.parquet(f"{state}-changes").groupBy("digest").agg(F.max(F.struct("n", "row")).alias("last"))
     return newest.select("digest", "last.row.doc_id", "last.row.path", "last.n")
 
