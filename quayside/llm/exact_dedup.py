@@ -46,8 +46,9 @@ def update_state(spark: SparkSession, folder: str, state: str,
     def store(changed: DataFrame, _: int) -> None:
         changed.write.mode("append").parquet(f"{state}-changes")  # a repeated batch adds equal rows
 
-    # RocksDB reserves a file of the buffer's size in advance for each partition of the state.
+    # By default RocksDB reserves megabytes on disk in advance for each partition of the state.
     settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+                "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
                 "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": str(WRITE_BUFFER_MB)}
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
