@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from quayside.session import fresh_folder
+from quayside.llm.scratch import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,17 +14,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     the smallest of them, which at least halves the longest path, and writes the
     links to the shared folder.  Nodes with themselves as root have a row too.
     """
-    spark, folder = links.sparkSession, fresh_folder(links.sparkSession, "components")
+    scratch = Scratch(links.sparkSession, "components")
     stars = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     before, turn = None, 0
     while True:
-        path = f"{folder}/{turn}"
-        stars.write.parquet(path)
-        stars = spark.read.parquet(path)
+        stars = scratch.store(stars, str(turn))
+        if turn:
+            scratch.remove(str(turn - 1))
         now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % (1 << 31))).first()
+        turn += 1
         if now == before:
             break
-        before, turn = now, turn + 1
+        before = now
         both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("root"))
         stars = (both.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))

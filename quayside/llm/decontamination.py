@@ -16,7 +16,7 @@ import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from quayside.session import fresh_folder
+from quayside.llm.scratch import Scratch
 
 #: Consecutive words that count as copied; shorter passages count whole.
 WINDOW_WORDS = 13
@@ -113,18 +113,15 @@ def phrase_matches(docs: DataFrame, found: DataFrame, at: DataFrame, window: int
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The texts (by key) of ``docs`` that hold a window of a text in ``items``; see phrase_matches."""
-    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "postings")
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
+    scratch = Scratch(docs.sparkSession, "postings")
     docs = docs.select("text")
-    found = stored(passages(items), "passages")
-    terms = stored(found.select(F.explode("terms").alias("term")).distinct(), "terms")
-    rare = stored(rarest_terms(found, term_counts(docs, terms), window), "rare")
-    index = stored(postings(docs, rare.select("term").distinct()), "index")
-    return stored(phrase_matches(docs, found, starts(index, rare), window), "matches")
+    found = scratch.store(passages(items), "passages")
+    terms = scratch.store(found.select(F.explode("terms").alias("term")).distinct(), "terms")
+    rare = scratch.store(rarest_terms(found, term_counts(docs, terms), window), "rare")
+    index = scratch.store(postings(docs, rare.select("term").distinct()), "index")
+    matches = scratch.store(phrase_matches(docs, found, starts(index, rare), window), "matches")
+    scratch.remove("passages", "terms", "rare", "index")
+    return matches
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from quayside.session import fresh_folder
+from quayside.llm.scratch import Scratch
 
 #: Leading words that choose the leaf.
 DEPTH = 3
@@ -41,21 +41,19 @@ def _key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def line_templates(docs: DataFrame) -> DataFrame:
+def line_templates(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Lines of recurring templates: line (its hash), template, docs and first.
 
     ``docs`` is the number of documents with the template, ``first`` the key of
-    the one that keeps it.
+    the one that keeps it.  The result reads the table ``lines`` of ``scratch``.
     """
-    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "templates")
     line = F.col("line")
     lines = docs.select("doc_id", _key().alias("key"), F.explode_outer(_lines(F.col("text"))).alias("line")).where(
         F.length(F.trim(line)) > 0).withColumn("leaf", _leaf(line))
     shared = lines.groupBy("leaf").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("leaf")
     met = (lines.join(shared, "leaf").groupBy("leaf", "line")
            .agg(F.count(F.lit(1)).alias("docs"), F.min(F.struct("doc_id", "key")).alias("first")))
-    met.write.parquet(f"{folder}/lines")
-    met = spark.read.parquet(f"{folder}/lines").withColumn("id", F.xxhash64("line"))
+    met = scratch.store(met, "lines").withColumn("id", F.xxhash64("line"))
 
     # Only where a leaf holds different lines can there be variable fields.
     mixed = met.groupBy("leaf").agg(F.count(F.lit(1)).alias("variants"))
@@ -87,9 +85,9 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     whole count as one document and are treated alike.  A null doc_id comes
     before others.  An existing n_chars column isn't updated.
     """
-    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "dropped-lines")
-    line_templates(docs).write.parquet(folder)
-    recurring = spark.read.parquet(folder).select("line", "first")
+    scratch = Scratch(docs.sparkSession, "templates")
+    recurring = scratch.store(line_templates(docs, scratch), "recurring").select("line", "first")
+    scratch.remove("lines")
     key = _key().alias("key")
     held = docs.select(key, F.explode_outer(F.transform(_lines(F.col("text")), lambda line: F.xxhash64(line))).alias("line"))
     dropped = held.join(recurring, "line").where("key != first").groupBy("key").agg(F.collect_set("line").alias("lines"))

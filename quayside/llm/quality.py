@@ -13,7 +13,6 @@ documents of its language have.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,8 +21,8 @@ from pyarrow import fs, parquet
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from quayside.llm.scratch import Scratch
 from quayside.llm.word_hashes import hash_words, mix, slices
-from quayside.session import fresh_folder
 
 ORDER = 3
 #: About so many trusted documents are learned from.
@@ -44,7 +43,7 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
-            for first, last in slices(texts):
+            for first, last in slices(texts, 1 << 18):  # n-grams as lists take much memory
                 words, starts = hash_words(texts[first:last])
                 words = words.astype("int64").tolist()
                 grams = [words[max(start, at - order + 1):at + 1]
@@ -70,12 +69,8 @@ def train(docs: DataFrame, order: int = ORDER) -> str:
     log_rest (log10 of what is left to unseen words after the gram; null if
     nothing was seen after it).
     """
-    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "ngrams")
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
+    scratch = Scratch(docs.sparkSession, "ngrams")
+    stored = scratch.store
     raw = stored(count_ngrams(docs, order), "raw")
     once = raw.groupBy(F.element_at("gram", -1).alias("word")).agg(F.sum("n").alias("n")).where("n > 1").select("word")
     known = stored(once, "known")
@@ -113,8 +108,9 @@ def train(docs: DataFrame, order: int = ORDER) -> str:
         finished.append(lower.select("gram", F.log10("p").alias("log_p")))
     finished[-1] = finished[-1].withColumn("log_rest", F.lit(None).cast("double"))
     for size, table in enumerate(finished, 1):
-        table.write.parquet(f"{folder}/model/{size}")
-    return f"{folder}/model"
+        table.write.parquet(f"{scratch.folder}/model/{size}")
+    scratch.remove(*scratch.held)
+    return f"{scratch.folder}/model"
 
 
 class NgramModel:
@@ -179,64 +175,73 @@ class NgramModel:
         return out
 
 
-@lru_cache(maxsize=1)
-def _loaded(folder: str, order: int) -> NgramModel:
-    return NgramModel(folder, order)
-
-
 def with_perplexity(docs: DataFrame, model: str, keep: list[str], order: int = ORDER) -> DataFrame:
     """The columns ``keep`` of ``docs`` and the perplexity of its column text."""
     schema = StructType([docs.schema[name] for name in keep] + [StructField("perplexity", DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = None  # held for one task only, as the worker goes on to other work
         for batch in batches:
+            loaded = loaded or NgramModel(model, order)
             texts = [text or "" for text in batch["text"].to_pylist()]
-            found = pa.array(_loaded(model, order).perplexities(texts), pa.float64(), from_pandas=True)
+            found = pa.array(loaded.perplexities(texts), pa.float64(), from_pandas=True)
             yield pa.RecordBatch.from_arrays([batch[name] for name in keep] + [found], [*keep, "perplexity"])
 
     return docs.mapInArrow(score, schema)
 
 
-def judge(docs: DataFrame, labels: DataFrame, keep: list[str], train_docs: int = TRAIN_DOCS) -> DataFrame:
-    """The columns ``keep`` of every row of ``docs``, its perplexity, threshold and whether it is accepted.
+def fit(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> tuple[str, DataFrame, DataFrame]:
+    """The model's folder; doc_id, lang and perplexity of all documents; and the thresholds.
 
-    Thresholds come from all trusted documents that the model hasn't learned
-    from, by language; a language without any, or a null one, has the threshold
-    of all languages together.  Without
-    trusted documents everything with a word is accepted.  A null, empty or
-    blank text has no perplexity and is rejected.  Rows are judged by their text
-    and language alone, so repeated ones agree and null identifiers stay.
+    Thresholds have a row for each language (lang, own) and one for all together, where ``every`` is 1.
     """
-    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "quality")
+    scratch = Scratch(docs.sparkSession, "quality")
     trusted = trusted_ids(labels)
     share = min(0.5, train_docs / max(1, trusted.count()))  # the other half sets the thresholds
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    trusted.where(chance < share).write.parquet(f"{folder}/sample")  # stored, so Spark knows that it is small
-    model = train(docs.select("doc_id", "text").join(spark.read.parquet(f"{folder}/sample"), "doc_id"))
-
-    names = [f"kept_{i}" for i in range(len(keep))]
-    wide = docs.select("doc_id", "lang", "text", *(F.col(name).alias(new) for name, new in zip(keep, names)))
-    with_perplexity(wide, model, ["doc_id", "lang", *names]).write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
-    known = scored.select("doc_id", "lang", "perplexity").where("perplexity is not null").join(
-        trusted.where(chance >= share), "doc_id")
-    limits = known.rollup("lang").agg(F.percentile_approx("perplexity", TRUSTED_SHARE, 10_000).alias("limit"), F.grouping("lang").alias("every"))
-    by_lang = limits.where("every = 0 and lang is not null").select("lang", F.col("limit").alias("own"))
-    overall = limits.where("every = 1").select(F.col("limit").alias("general"))
-    general = (overall.first() or [None])[0]
+    sample = scratch.store(trusted.where(chance < share), "sample")  # stored, so Spark knows that it is small
+    model = train(docs.select("doc_id", "text").join(sample, "doc_id"))
+    scored = scratch.store(with_perplexity(docs.select("doc_id", "lang", "text"), model, ["doc_id", "lang"]), "scored")
+    known = scored.join(trusted.where(chance >= share), "doc_id")
+    limits = scratch.store(known.where("perplexity is not null").rollup("lang").agg(
+        F.percentile_approx("perplexity", TRUSTED_SHARE, 10_000).alias("own"), F.grouping("lang").alias("every")), "limits")
+    return model, scored, limits
+
+
+def _decide(scored: DataFrame, limits: DataFrame) -> DataFrame:
+    """``scored`` with the columns threshold and accepted."""
+    by_lang = limits.where("every = 0 and lang is not null").select("lang", "own")
+    general = (limits.where("every = 1").select("own").first() or [None])[0]
     threshold = F.coalesce("own", F.lit(general).cast("double"))
+    accepted = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
     return scored.join(F.broadcast(by_lang), "lang", "left").select(
-        *(F.col(new).alias(name) for name, new in zip(keep, names)), "perplexity", threshold.alias("threshold"),
-        (F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))).alias("accepted"))
+        *scored.columns, threshold.alias("threshold"), accepted.alias("accepted"))
+
+
+def judge(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> DataFrame:
+    """doc_id, lang, perplexity, threshold and accepted of every row of ``docs``.
+
+    Thresholds come from all trusted documents that the model hasn't learned
+    from, by language; a language without any, or a null one, has the threshold
+    of all languages together.  Without trusted documents everything with a word
+    is accepted.  A null, empty or
+    blank text has no perplexity and is rejected.  Rows are judged by their text
+    and language alone, so repeated ones agree and null identifiers stay.
+    """
+    _, scored, limits = fit(docs, labels, train_docs)
+    return _decide(scored, limits)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are accepted, with all their columns; see judge."""
-    whole = docs.select("doc_id", "lang", "text", F.struct("*").alias("whole_row"))
-    return judge(whole, labels, ["whole_row"]).where("accepted").select("whole_row.*")
+    """The rows of ``docs`` that are accepted, with all their columns; see judge.
+
+    Texts are scored again on their way out, so that no copy of them is stored.
+    """
+    model, _, limits = fit(docs, labels)
+    whole = docs.select("lang", "text", F.struct("*").alias("whole_row"))
+    return _decide(with_perplexity(whole, model, ["lang", "whole_row"]), limits).where("accepted").select("whole_row.*")
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity, threshold and decision for all documents."""
-    return judge(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"),
-                 ["doc_id", "lang"])
+    return judge(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quayside.llm.components import connected_components
 from quayside.llm.word_hashes import hash_words, mix, slices
-from quayside.session import fresh_folder
+from quayside.llm.scratch import Scratch
 
 WORDS = 5
 #: A shingle in this share of the documents is common.
@@ -35,7 +35,7 @@ COMMON_SHARE = 0.01
 #: Sets that one task compares at once; larger clusters are compared in blocks of this size.
 BLOCK_SETS = 4000
 #: Shingles that one task counts, about.
-TASK_SHINGLES = 600_000
+TASK_SHINGLES = 200_000
 
 
 def shingle_sets(texts: list[str], words: int = WORDS) -> list[np.ndarray]:
@@ -93,13 +93,14 @@ def _joined(column: pd.Series, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
-def shared_shingles(docs: DataFrame, common: np.ndarray, total: int, threshold: int, words: int = WORDS) -> DataFrame:
+def shared_shingles(docs: DataFrame, common: np.ndarray, total: int, threshold: int, scratch: Scratch,
+                    words: int = WORDS) -> DataFrame:
     """set, size, shared and rare of every set that shares enough shingles to be linked.
 
     ``shared`` are its shingles that other sets have too, as bytes; ``rare`` so
     many of the rarest that a similar set must have one of them.  Shingles
     travel as arrays, a row for each pair of tasks.  ``total`` is the number of
-    shingles of all documents.
+    shingles of all documents.  The result reads the table ``sent`` of ``scratch``.
     """
     parts, set_parts = 1 + total // TASK_SHINGLES, 1 + total // (5 * TASK_SHINGLES)  # most shingles aren't shared
     columns = "sets binary, sizes binary, shingles binary, counts binary"
@@ -148,10 +149,7 @@ def shared_shingles(docs: DataFrame, common: np.ndarray, total: int, threshold:
                 out.append((key, size, np.sort(own).tobytes(), own[:n - least + 1].astype("int64")))
         return pd.DataFrame(out, columns=["set", "size", "shared", "rare"])
 
-    sent = docs.mapInPandas(send, f"part long, {columns}")
-    folder = fresh_folder(docs.sparkSession, "shingles")
-    sent.write.parquet(folder)  # read twice below
-    sent = docs.sparkSession.read.parquet(folder)
+    sent = scratch.store(docs.mapInPandas(send, f"part long, {columns}"), "sent")  # read twice below
     counted = sent.where("part >= 0").groupBy("part").applyInPandas(count, f"part long, {columns}")
     ready = sent.where("part < 0").withColumn("part", -1 - F.col("part")).union(counted)
     return ready.groupBy("part").applyInPandas(select, "set long, size long, shared binary, rare array<long>")
@@ -209,18 +207,16 @@ def near_copies(docs: DataFrame, threshold: int = 80, words: int = WORDS) -> Dat
     that repeat a doc_id are kept and compared like others; a null doc_id never
     names a component unless all its rows are null.  Other columns are ignored.
     """
-    spark = docs.sparkSession
+    scratch = Scratch(docs.sparkSession, "near-copies")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    folder = fresh_folder(spark, "near-copies")
-    shingle_counts(docs, words).write.parquet(f"{folder}/documents")
-    counted = spark.read.parquet(f"{folder}/documents")
+    counted = scratch.store(shingle_counts(docs, words), "documents")
     total, shingles = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     common = counted.select(F.inline("common")).groupBy("shingle").agg(F.sum("n").alias("n")).where(
         F.col("n") >= max(8, COMMON_SHARE * total))  # so few that their documents' mean size / COMMON_SHARE bounds them
     common = np.array([row[0] for row in common.select("shingle").collect()], "int64").view("uint64")
 
-    shared_shingles(docs, common, shingles, threshold, words).write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
+    shared = scratch.store(shared_shingles(docs, common, shingles, threshold, scratch, words), "shared")
+    scratch.remove("sent")
     rare = shared.select("set", F.explode("rare").alias("shingle"))
     first = rare.groupBy("shingle").agg(F.min("set").alias("first"))
     clusters = connected_components(rare.join(first, "shingle").select(F.col("set").alias("a"), F.col("first").alias("b")))
@@ -237,6 +233,7 @@ def near_copies(docs: DataFrame, threshold: int = 80, words: int = WORDS) -> Dat
     links = grouped.select("root", "low", "high", "set", "size", "shared").groupBy("root", "low", "high").applyInPandas(
         search, "a long, b long")
     linked = connected_components(links).select(F.col("node").alias("set"), "root")
+    scratch.remove("shared")
 
     rows = counted.drop("common").join(linked, "set", "left").withColumn("root", F.coalesce("root", "set"))
     named = rows.where("root is not null").groupBy("root").agg(

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import (byte_bpe, decontamination, exact_dedup, language_mix, line_templates, neural_lm, quality,
-                          shingle_join, token_files, web_archive)
+                          scratch, shingle_join, token_files, web_archive)
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 # Extra columns share their names with columns that operators use inside.
@@ -248,3 +248,15 @@ def test_neural_model_learns_what_follows():
 def test_held_out_follows_the_checksum(spark):
     ids = spark.range(50).withColumnRenamed("id", "doc_id").select("doc_id", language_mix.held_out(7, 2).alias("out"))
     assert rows(ids) == sorted(((i, zlib.crc32(str(i).encode()) % 7 == 2) for i in range(50)), key=repr)
+
+
+def test_only_stored_tables_are_removed(spark):
+    held = scratch.Scratch(spark, "test")
+    assert held.store(spark.range(3), "a").count() == 3
+    held.store(spark.range(4), "b")
+    held.remove("a")
+    assert spark.read.parquet(f"{held.folder}/b").count() == 4
+    with pytest.raises(KeyError):
+        held.remove("a")
+    with pytest.raises(KeyError):
+        held.remove("../other")
