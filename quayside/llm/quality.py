@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quayside.llm.scratch import Scratch
-from quayside.llm.word_hashes import hash_words, mix, slices
+from quayside.llm.word_hashes import free_text_memory, hash_words, mix, slices
 
 ORDER = 3
 #: About so many trusted documents are learned from.
@@ -186,6 +186,8 @@ def with_perplexity(docs: DataFrame, model: str, keep: list[str], order: int = O
             texts = [text or "" for text in batch["text"].to_pylist()]
             found = pa.array(loaded.perplexities(texts), pa.float64(), from_pandas=True)
             yield pa.RecordBatch.from_arrays([batch[name] for name in keep] + [found], [*keep, "perplexity"])
+        loaded = batch = texts = found = None
+        free_text_memory()
 
     return docs.mapInArrow(score, schema)
 

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quayside.llm.components import connected_components
-from quayside.llm.word_hashes import hash_words, mix, slices
+from quayside.llm.word_hashes import free_text_memory, hash_words, mix, slices
 from quayside.llm.scratch import Scratch
 
 WORDS = 5
@@ -77,6 +77,8 @@ def shingle_counts(docs: DataFrame, words: int = WORDS) -> DataFrame:
                 common[first] = [{"shingle": int(s), "n": int(n)} for s, n in zip(found[often].astype("int64"), times[often])]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": np.array([len(s) for s in sets], "int64"),
                                 "set": pd.array([_name(s) if len(s) else None for s in sets], "Int64"), "common": common})
+        batch = sets = None
+        free_text_memory()
 
     return docs.mapInPandas(count, "doc_id long, n_shingles long, set long, common array<struct<shingle long, n long>>")
 
@@ -119,6 +121,8 @@ def shared_shingles(docs: DataFrame, common: np.ndarray, total: int, threshold:
                     to = np.where(known, -1 - names % set_parts, (shingles % np.uint64(parts)).astype("int64"))
                     yield _packed({"sets": names, "sizes": np.repeat(sizes, sizes).astype("uint32"), "shingles": shingles,
                                    "counts": np.where(known, 1 << 31, 0).astype("uint32")}, to, "part")
+        batch = texts = None
+        free_text_memory()
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         names, sizes, shingles = _joined(rows["sets"], "int64"), _joined(rows["sizes"], "uint32"), _joined(rows["shingles"], "uint64")

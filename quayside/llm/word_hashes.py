@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -56,6 +57,11 @@ def hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, texts_at)
 
 
+def free_text_memory() -> None:
+    """Give back what Arrow holds of batches that are done; a worker lives on and would keep it beside its next task."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of texts that together have about ``chars`` characters."""
     first = total = 0
