@@ -7,8 +7,9 @@ What remains is the line's template.  "Page 3 of 17, printed by Ana" and "Page 5
 of 9, printed by Eva" share one.
 
 A template that recurs across documents is dropped everywhere but in its first
-document.  All steps are DataFrame operations, and equal lines are counted
-before they meet in a shuffle.
+document.  So is a passage of several lines that an earlier document also has,
+however short its lines are.  All steps are DataFrame operations, and equal
+lines are counted before they meet in a shuffle.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ REPEATED_WORDS = 30
 #: Share of a template's words that must be constant.
 CONSTANT_SHARE = 0.7
 VARIABLE = "<*>"
+#: From each line on, the fewest whole lines that hold REPEATED_WORDS words; empty if one does.
+PASSAGE = (rf"(?dm)^(?: *+(?:[^ \n]++ ++){{{REPEATED_WORDS - 1}}}+[^ \n][^\n]*+"
+           rf"|(?=([ \n]*+(?:[^ \n]++[ \n]++){{{REPEATED_WORDS - 1}}}+[^ \n][^\n]*+))[^\n]*+)")
 
 
 def _lines(text: Column) -> Column:
@@ -76,12 +80,36 @@ def line_templates(docs: DataFrame, scratch: Scratch) -> DataFrame:
             .select(F.col("id").alias("line"), "found.template", "found.docs", "found.first"))
 
 
+def repeated_passages(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """key and place of the lines in passages that an earlier document also has.
+
+    Passages are read from each line forwards and backwards, so that together
+    they cover a shared stretch of lines from its first to its last.  Blank
+    lines in between make no difference.  Passages of a single line are left to
+    the templates.  The result reads the tables
+    ``passages`` and ``shared`` of ``scratch``.
+    """
+    text, more = F.col("text"), F.length("passage") - F.length(F.replace("passage", F.lit("\n"), F.lit("")))
+    lines = F.btrim(F.regexp_replace("passage", " *\n[ \n]*", "\n"), F.lit(" \n"))
+    last = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+    found = [docs.select("doc_id", _key().alias("key"), last.alias("last"), F.posexplode(
+        F.regexp_extract_all(side, F.lit(PASSAGE), F.lit(1))).alias("at", "passage")).select(
+        "doc_id", "key", F.xxhash64(lines, F.lit(way)).alias("passage"), start.alias("start"), more.alias("more")).where("more > 0")
+        for way, side, start in ((0, text, F.col("at")), (1, F.reverse(text), F.col("last") - F.col("at") - more))]
+    passages = scratch.store(found[0].union(found[1]), "passages")
+    shared = passages.groupBy("passage").agg(
+        F.min(F.struct("doc_id", "key"))["key"].alias("first"), F.min("key").alias("low"), F.max("key").alias("high"))
+    shared = scratch.store(shared.where("low < high").select("passage", "first"), "shared")
+    return passages.join(shared, "passage").where("key != first").select(
+        "key", F.explode(F.sequence("start", F.col("start") + F.col("more"))).alias("place"))
+
+
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with lines of recurring templates removed from ``text``.
+    """``docs`` with recurring templates and repeated passages removed from ``text``.
 
-    The document with the smallest doc_id keeps the template's lines.  All rows
-    and columns stay; a text of which nothing remains becomes empty, and a null
-    text stays null.  Blank lines are never dropped.  Rows that are repeated
+    The document with the smallest doc_id keeps the lines.  All rows
+    and columns stay; a text of which only blank lines remain becomes empty, and a
+    null text stays null.  Other blank lines are never dropped.  Rows that are repeated
     whole count as one document and are treated alike.  A null doc_id comes
     before others.  An existing n_chars column isn't updated.
     """
@@ -89,11 +117,14 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     recurring = scratch.store(line_templates(docs, scratch), "recurring").select("line", "first")
     scratch.remove("lines")
     key = _key().alias("key")
-    held = docs.select(key, F.explode_outer(F.transform(_lines(F.col("text")), lambda line: F.xxhash64(line))).alias("line"))
-    dropped = held.join(recurring, "line").where("key != first").groupBy("key").agg(F.collect_set("line").alias("lines"))
+    held = docs.select(key, F.posexplode(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))).alias("place", "line"))
+    places = held.join(recurring, "line").where("key != first").select("key", "place").union(repeated_passages(docs, scratch))
+    dropped = scratch.store(places.groupBy("key").agg(F.collect_set("place").alias("places")), "dropped")
+    scratch.remove("recurring", "passages", "shared")
     rows = docs.select(F.struct("*").alias("doc"), key).join(dropped, "key", "left")
-    left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line: ~F.array_contains("lines", F.xxhash64(line))), "\n")
-    text = F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(left)
+    left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, place: (
+        (F.length(F.trim(line)) == 0) | ~F.array_contains("places", place))), "\n")
+    text = F.when(F.col("places").isNull(), F.col("doc.text")).otherwise(F.when(left.rlike("[^ \n]"), left).otherwise(""))
     return rows.select(*(text.alias(name) if name == "text" else F.col("doc")[name].alias(name) for name in docs.columns))
 
 

@@ -207,6 +207,16 @@ def test_repeated_lines(spark, empty):
     assert rows(line_templates.drop_recurring_lines(empty)) == []
 
 
+def test_repeated_passages_of_short_lines(spark):
+    lines = [prose(300 + i, 1 + i % 7) for i in range(30)]
+    copy = "\n".join(lines[:9]) + "\n\n" + "\n".join(lines[9:]) + "\n"
+    middle = "\n".join(lines[4:16])
+    table = [(1, copy), (2, copy), (3, f"own start\n{middle}\n\nown end"), (4, f"other\n{lines[6]}\n{lines[7]}\nwords"), (5, f"{middle}\n{middle}")]
+    docs = spark.createDataFrame(table, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert left == {1: copy, 2: "", 3: "own start\n\nown end", 4: table[3][1], 5: ""}
+
+
 def test_quality(spark, empty):
     vocabulary = prose(1, 80).split()
     draw = random.Random(2)
