@@ -2,9 +2,10 @@
 
 Lines are sorted into a tree of fixed depth: by their number of words, then by
 their leading words, where a word with a digit counts as a variable field.
-Within a leaf, a word that only one line has in its place is variable too.
+Within a leaf, a word that few of the lines have in its place is variable too.
 What remains is the line's template.  "Page 3 of 17, printed by Ana" and "Page 5
-of 9, printed by Eva" share one.
+of 9, printed by Eva" share one.  How few is tried at several shares, since a
+leaf may hold one template or many.
 
 A template that recurs across documents is dropped everywhere but in its first
 document.  So is a passage of several lines that an earlier document also has,
@@ -25,6 +26,9 @@ DEPTH = 3
 REPEATED_WORDS = 30
 #: Share of a template's words that must be constant.
 CONSTANT_SHARE = 0.7
+#: A word is constant if at least two lines of its leaf, and this share of them, have it
+#: in its place.  Each share gives a line another template, and any of them may recur.
+WORD_SHARES = (0.0, 0.02, 0.1, 0.5)
 VARIABLE = "<*>"
 #: From each line on, the fewest whole lines that hold REPEATED_WORDS words; empty if one does.
 PASSAGE = (rf"(?dm)^(?: *+(?:[^ \n]++ ++){{{REPEATED_WORDS - 1}}}+[^ \n][^\n]*+"
@@ -62,14 +66,16 @@ def line_templates(docs: DataFrame, scratch: Scratch) -> DataFrame:
     # Only where a leaf holds different lines can there be variable fields.
     mixed = met.groupBy("leaf").agg(F.count(F.lit(1)).alias("variants"))
     met = met.join(mixed, "leaf")
-    placed = met.where("variants > 1").select("leaf", "id", "docs", F.posexplode(F.split("line", " ")).alias("place", "word"))
-    constant = placed.groupBy("leaf", "place", "word").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    fixed = placed.join(constant, ["leaf", "place", "word"]).where(~F.col("word").rlike("[0-9]")).groupBy("id").agg(
-        F.count(F.lit(1)).alias("constants"), F.sum(F.xxhash64("place", "word") % (1 << 40)).alias("pattern"))
+    placed = met.where("variants > 1").select("leaf", "id", "variants", F.posexplode(F.split("line", " ")).alias("place", "word"))
+    constant = placed.groupBy("leaf", "place", "word").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    fixed = placed.join(constant, ["leaf", "place", "word"]).where(~F.col("word").rlike("[0-9]")).groupBy("id").agg(F.array(*(
+        F.struct(F.lit(share).alias("share"), F.count_if(often).alias("constants"),
+                 F.sum(F.when(often, F.xxhash64("place", "word") % (1 << 40))).alias("pattern"))
+        for share in WORD_SHARES for often in [F.col("n") >= share * F.col("variants")])).alias("forms")).select("id", F.inline("forms"))
     n_words = F.size(F.split("line", " "))
     alone = met.select("id", "leaf", "docs", "first", n_words.alias("words"), n_words.alias("constants"), F.col("id").alias("template"))
     general = met.where("variants > 1").join(fixed, "id").select(
-        "id", "leaf", "docs", "first", n_words.alias("words"), "constants", F.xxhash64("leaf", "pattern").alias("template"))
+        "id", "leaf", "docs", "first", n_words.alias("words"), "constants", F.xxhash64("leaf", "share", "pattern").alias("template"))
     # A line may recur as it is, or as one form of a more general template.
     both = alone.union(general).where(F.col("constants") >= CONSTANT_SHARE * F.col("words"))
     recurring = both.groupBy("template").agg(

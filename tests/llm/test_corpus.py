@@ -217,6 +217,13 @@ def test_repeated_passages_of_short_lines(spark):
     assert left == {1: copy, 2: "", 3: "own start\n\nown end", 4: table[3][1], 5: ""}
 
 
+def test_names_that_return_are_fields(spark):
+    names = [prose(400 + i, 1) + "o" for i in range(20)]  # made up, each in three lines
+    table = [(i, f"Posted on page {i} of our public forum by {names[i % 20]}") for i in range(60)]
+    left = line_templates.drop_recurring_lines(spark.createDataFrame(table, "doc_id long, text string"))
+    assert rows(left.where("text != ''")) == table[:1]
+
+
 def test_quality(spark, empty):
     vocabulary = prose(1, 80).split()
     draw = random.Random(2)
