@@ -24,8 +24,12 @@ DEPTH = 3
 #: A template recurs if its repeats hold so many constant words together, so a
 #: passage of this length counts at once and a short phrase only after many documents.
 REPEATED_WORDS = 30
-#: Share of a template's words that must be constant.
-CONSTANT_SHARE = 0.7
+#: Share of a template's words that must be constant: the first up to ten documents, then
+#: less with each tenfold number of documents, down to the last.
+CONSTANT_SHARE, LESS_SHARE, LEAST_SHARE = 0.7, 0.2, 0.4
+#: A template below the first share must have so many constant words, one of them after a
+#: field, and each in half of the leaf's lines.  Sentences that only begin alike don't.
+LEAST_CONSTANTS = 3
 #: A word is constant if at least two lines of its leaf, and this share of them, have it
 #: in its place.  Each share gives a line another template, and any of them may recur.
 WORD_SHARES = (0.0, 0.02, 0.1, 0.5)
@@ -69,18 +73,22 @@ def line_templates(docs: DataFrame, scratch: Scratch) -> DataFrame:
     placed = met.where("variants > 1").select("leaf", "id", "variants", F.posexplode(F.split("line", " ")).alias("place", "word"))
     constant = placed.groupBy("leaf", "place", "word").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     fixed = placed.join(constant, ["leaf", "place", "word"]).where(~F.col("word").rlike("[0-9]")).groupBy("id").agg(F.array(*(
-        F.struct(F.lit(share).alias("share"), F.count_if(often).alias("constants"),
+        F.struct(F.lit(share).alias("share"), F.count_if(often).alias("constants"), F.max(F.when(often, F.col("place"))).alias("last"),
                  F.sum(F.when(often, F.xxhash64("place", "word") % (1 << 40))).alias("pattern"))
         for share in WORD_SHARES for often in [F.col("n") >= share * F.col("variants")])).alias("forms")).select("id", F.inline("forms"))
     n_words = F.size(F.split("line", " "))
-    alone = met.select("id", "leaf", "docs", "first", n_words.alias("words"), n_words.alias("constants"), F.col("id").alias("template"))
+    alone = met.select("id", "leaf", "docs", "first", n_words.alias("words"), n_words.alias("constants"), F.col("id").alias("template"),
+                       F.lit(False).alias("fields"))
     general = met.where("variants > 1").join(fixed, "id").select(
-        "id", "leaf", "docs", "first", n_words.alias("words"), "constants", F.xxhash64("leaf", "share", "pattern").alias("template"))
+        "id", "leaf", "docs", "first", n_words.alias("words"), "constants", F.xxhash64("leaf", "share", "pattern").alias("template"),
+        ((F.col("share") >= 0.5) & (F.col("constants") >= LEAST_CONSTANTS) & (F.col("last") >= F.col("constants"))).alias("fields"))
     # A line may recur as it is, or as one form of a more general template.
-    both = alone.union(general).where(F.col("constants") >= CONSTANT_SHARE * F.col("words"))
+    least = F.when(F.col("fields"), LEAST_SHARE).otherwise(CONSTANT_SHARE)
+    both = alone.union(general).where(F.col("constants") >= least * F.col("words"))
+    enough = F.greatest(F.lit(LEAST_SHARE), F.least(F.lit(CONSTANT_SHARE), CONSTANT_SHARE - LESS_SHARE * F.log10(F.col("docs") / 10)))
     recurring = both.groupBy("template").agg(
-        F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("constants").alias("constants")).where(
-        (F.col("docs") - 1) * F.col("constants") >= REPEATED_WORDS)
+        F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("constants").alias("constants"), F.max("words").alias("words")).where(
+        (F.col("docs") - 1) * F.col("constants") >= REPEATED_WORDS).where(F.col("constants") >= enough * F.col("words")).drop("words")
     return (both.select("id", "template").join(recurring, "template").groupBy("id")
             .agg(F.max(F.struct("docs", "template", F.col("first.key").alias("first"))).alias("found"))
             .select(F.col("id").alias("line"), "found.template", "found.docs", "found.first"))

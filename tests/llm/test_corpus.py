@@ -224,6 +224,14 @@ def test_names_that_return_are_fields(spark):
     assert rows(left.where("text != ''")) == table[:1]
 
 
+def test_short_lines_with_several_fields(spark):
+    # Made-up lines: a notice with three fields, and sentences that only begin alike.
+    notices = [(i, f"Page {i} of {i + 17}, printed by {prose(500 + i, 1)}{i % 7 * 'a'}") for i in range(80)]
+    sentences = [(100 + i, f"On the other hand {prose(600 + i, 4)}") for i in range(80)]
+    left = line_templates.drop_recurring_lines(spark.createDataFrame(notices + sentences, "doc_id long, text string"))
+    assert rows(left.where("text != ''")) == sorted(notices[:1] + sentences, key=repr)
+
+
 def test_quality(spark, empty):
     vocabulary = prose(1, 80).split()
     draw = random.Random(2)
