@@ -7,7 +7,7 @@ finished table is small, since the trusted sample is bounded; tasks read it from
 the shared folder and look up the n-grams of a batch of documents at once.
 
 A document is rejected if its perplexity is above what nearly all trusted
-documents of its language have.
+documents of its language have, or would have if there were more of them.
 """
 
 from __future__ import annotations
@@ -29,6 +29,12 @@ ORDER = 3
 TRAIN_DOCS = 3000
 #: Share of a language's trusted documents that the threshold lets pass.
 TRUSTED_SHARE = 0.995
+#: The same share of a normal distribution lies below so many standard deviations.
+TAIL = 2.576
+#: A language's own quantile and spread count as much as the estimates once they rest on so many documents.
+QUANTILE_DOCS, SPREAD_DOCS = 1000, 20
+#: Spread of log perplexity that is assumed, as if seen in a few documents.
+USUAL_SPREAD, USUAL_DOCS = 0.3, 3
 #: Stands for every word that the trusted sample has only once, or not at all.
 UNKNOWN = 0
 
@@ -192,6 +198,31 @@ def with_perplexity(docs: DataFrame, model: str, keep: list[str], order: int = O
     return docs.mapInArrow(score, schema)
 
 
+def _thresholds(known: DataFrame) -> DataFrame:
+    """lang, own (the highest perplexity that is accepted) and every, from trusted documents' lang and perplexity.
+
+    The quantile of a few documents is only their maximum, which many good ones
+    exceed.  So it is estimated from mean and spread of log perplexity, both
+    drawn towards those of other languages the fewer documents there are.
+    """
+    log_p, n, mean, spread = F.ln("perplexity"), F.col("n"), F.col("mean"), F.col("spread")
+    groups = known.where("perplexity is not null").rollup("lang").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(log_p).alias("mean"), F.var_pop(log_p).alias("spread"),
+        F.percentile_approx(log_p, TRUSTED_SHARE, 10_000).alias("top"), F.grouping("lang").alias("every"))
+    many = (n >= 1 / (1 - TRUSTED_SHARE)) & (spread > 0)  # enough to show how long the tail is
+    shared = groups.where("every = 0").agg(
+        F.avg(mean).alias("centre"), F.var_pop(mean).alias("between"),
+        ((F.sum(n * spread) + USUAL_DOCS * USUAL_SPREAD ** 2) / (F.sum(n - 1) + USUAL_DOCS)).alias("within"),
+        F.coalesce(F.sum(F.when(many, n * (F.col("top") - mean) / F.sqrt(spread))) / F.sum(F.when(many, n)), F.lit(TAIL)).alias("tail"))
+    between, within = F.col("between"), F.col("within")
+    unsure = F.when(F.col("every") == 1, 0.0).otherwise(between * within / (n * between + within))  # variance of the mean
+    centre = mean + (F.col("centre") - mean) * F.when(F.col("every") == 1, 0.0).otherwise(within / (n * between + within))
+    own = (n * spread + SPREAD_DOCS * within) / (n - 1 + SPREAD_DOCS)
+    estimate = centre + F.col("tail") * F.sqrt(own + unsure)
+    return groups.crossJoin(F.broadcast(shared)).select(
+        "lang", F.exp((n * F.col("top") + QUANTILE_DOCS * estimate) / (n + QUANTILE_DOCS)).alias("own"), "every")
+
+
 def fit(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> tuple[str, DataFrame, DataFrame]:
     """The model's folder; doc_id, lang and perplexity of all documents; and the thresholds.
 
@@ -205,9 +236,7 @@ def fit(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> tup
     model = train(docs.select("doc_id", "text").join(sample, "doc_id"))
     scored = scratch.store(with_perplexity(docs.select("doc_id", "lang", "text"), model, ["doc_id", "lang"]), "scored")
     known = scored.join(trusted.where(chance >= share), "doc_id")
-    limits = scratch.store(known.where("perplexity is not null").rollup("lang").agg(
-        F.percentile_approx("perplexity", TRUSTED_SHARE, 10_000).alias("own"), F.grouping("lang").alias("every")), "limits")
-    return model, scored, limits
+    return model, scored, scratch.store(_thresholds(known), "limits")
 
 
 def _decide(scored: DataFrame, limits: DataFrame) -> DataFrame:

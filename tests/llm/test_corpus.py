@@ -245,6 +245,17 @@ def test_quality(spark, empty):
     assert rows(quality.keep_good(docs, labels.limit(0)), "doc_id") == sorted(((r[0],) for r in good + bad[:5]), key=repr)
 
 
+def test_few_trusted_documents_set_no_tight_threshold(spark):
+    # Made-up perplexities: the languages differ in their mean, and some have very few trusted documents.
+    draw = random.Random(8)
+    sizes = {"a": (4000, 5), "b": (1, 6), "c": (2, 4.5), "d": (3, 7), "e": (30, 5.5)}
+    known = [(lang, math.exp(draw.gauss(mean, 0.3))) for lang, (n, mean) in sizes.items() for _ in range(n)]
+    limits = {r.lang: r.own for r in quality._thresholds(spark.createDataFrame(known, "lang string, perplexity double")).where("every = 0").collect()}
+    for lang, (_, mean) in sizes.items():
+        passed = sum(math.exp(draw.gauss(mean, 0.3)) <= limits[lang] for _ in range(4000)) / 4000
+        assert passed > 0.97 and limits[lang] < math.exp(mean + 2), (lang, passed)
+
+
 def test_neural_scores(spark, docs):
     marked = docs.withColumn("learn", F.coalesce(F.col("doc_id") % 7 != 2, F.lit(True)))
     held = [(r.doc_id, not r.learn, re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").translate(LOWER)) + [None]) for r in marked.collect()]
