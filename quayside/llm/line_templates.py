@@ -60,7 +60,8 @@ def line_templates(docs: DataFrame, scratch: Scratch) -> DataFrame:
     the one that keeps it.  The result reads the table ``lines`` of ``scratch``.
     """
     line = F.col("line")
-    lines = docs.select("doc_id", _key().alias("key"), F.explode_outer(_lines(F.col("text"))).alias("line")).where(
+    # The key is computed first, once a text and not once a line.
+    lines = docs.select("doc_id", "text", _key().alias("key")).select("doc_id", "key", F.explode_outer(_lines(F.col("text"))).alias("line")).where(
         F.length(F.trim(line)) > 0).withColumn("leaf", _leaf(line))
     shared = lines.groupBy("leaf").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("leaf")
     met = (lines.join(shared, "leaf").groupBy("leaf", "line")
@@ -106,7 +107,8 @@ def repeated_passages(docs: DataFrame, scratch: Scratch) -> DataFrame:
     text, more = F.col("text"), F.length("passage") - F.length(F.replace("passage", F.lit("\n"), F.lit("")))
     lines = F.btrim(F.regexp_replace("passage", " *\n[ \n]*", "\n"), F.lit(" \n"))
     last = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
-    found = [docs.select("doc_id", _key().alias("key"), last.alias("last"), F.posexplode(
+    keyed = docs.select("doc_id", "text", _key().alias("key"), last.alias("last"))
+    found = [keyed.select("doc_id", "key", "last", F.posexplode(
         F.regexp_extract_all(side, F.lit(PASSAGE), F.lit(1))).alias("at", "passage")).select(
         "doc_id", "key", F.xxhash64(lines, F.lit(way)).alias("passage"), start.alias("start"), more.alias("more")).where("more > 0")
         for way, side, start in ((0, text, F.col("at")), (1, F.reverse(text), F.col("last") - F.col("at") - more))]
@@ -131,7 +133,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     recurring = scratch.store(line_templates(docs, scratch), "recurring").select("line", "first")
     scratch.remove("lines")
     key = _key().alias("key")
-    held = docs.select(key, F.posexplode(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))).alias("place", "line"))
+    held = docs.select("text", key).select("key", F.posexplode(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))).alias("place", "line"))
     places = held.join(recurring, "line").where("key != first").select("key", "place").union(repeated_passages(docs, scratch))
     dropped = scratch.store(places.groupBy("key").agg(F.collect_set("place").alias("places")), "dropped")
     scratch.remove("recurring", "passages", "shared")
