@@ -15,6 +15,8 @@ CASES = [
     (R.item_cosine_similarity_job, RS.COSINE_SQL),
     (R.recommend_top_k_job, RS.RECOMMEND_TOP_K_SQL),
     (R.filter_excluded_names_job, RS.FILTER_EXCLUDED_SQL),
+    (R.customer_recommendations_job, RS.CUSTOMER_RECOMMENDATIONS_SQL),
+    (R.recommendation_backtest_job, RS.RECOMMENDATION_BACKTEST_SQL),
 ]
 
 
@@ -80,3 +82,54 @@ def test_similarity_and_all_targets_brute_force(spark):
     for t in all_names:
         single = [(r.rank, r.product_name, r.similarity) for r in R.recommend(w, t, 5).collect()]
         assert sorted(by_target[t]) == single
+
+
+def _baskets(seed):
+    """Made-up purchases: weights per customer and name, one customer with nearly everything."""
+    import random
+    rng = random.Random(seed)
+    names = [f"n{i:02d}" for i in range(20)] + ["Ã", "a ", "A "]
+    rows = [(1, n, rng.randint(1, 3)) for n in names[:-2]]
+    return rows + [(c, n, rng.randint(1, 2)) for c in range(2, 60) for n in rng.sample(names, rng.randint(1, 5))] + [(99, "lonely", 1)]
+
+
+def _brute_lists(rows, k):
+    similar, names = _brute(rows)
+    baskets = {}
+    for c, n, w in rows:
+        baskets.setdefault(c, {})[n] = w
+    lists = {}
+    for c, own in baskets.items():
+        scores = [(-round(sum(w * similar.get((n, b), 0) for b, w in own.items()), 6), n) for n in names if n not in own]
+        lists[c] = [(n, -s) for s, n in sorted(scores) if s < 0][:k]
+    return lists
+
+
+@pytest.mark.parametrize("part_pairs", [4_000_000, 60])
+def test_customer_lists_brute_force(spark, monkeypatch, part_pairs):
+    from quayside.operators import basket_scores
+    monkeypatch.setattr(basket_scores, "PART_PAIRS", part_pairs)
+    rows = _baskets(3)
+    got = {}
+    for r in R.recommend_to_customers(_weights(spark, rows), 5).orderBy("customer_id", "rank").collect():
+        got.setdefault(r.customer_id, []).append((r.rank, r.product_name, r.score))
+    for c, expected in _brute_lists(rows, 5).items():
+        assert [(rank, n) for rank, n, _ in got.get(c, [])] == [(i, n) for i, (n, _) in enumerate(expected, 1)], c
+        assert [s for *_, s in got.get(c, [])] == pytest.approx([s for _, s in expected], abs=1.1e-6)
+    some = R.recommend_to_customers(_weights(spark, rows), 5, spark.createDataFrame([(5,), (5,), (777,)], "customer_id bigint"))
+    assert [(r.rank, r.product_name, r.score) for r in some.orderBy("rank").collect()] == got[5]
+    assert R.recommend_to_customers(_weights(spark, [])).count() == 0
+
+
+def test_backtest_uses_only_earlier_orders(spark):
+    import datetime as dt
+    schema = "customer_id bigint, product_id bigint, product_name string, placed_at timestamp_ntz"
+    early, late, after = (dt.datetime(*day) for day in ((2025, 12, 31, 23, 59), (2026, 3, 31, 23, 59), (2026, 4, 1)))
+    train = [(1, 1, "A", early), (1, 2, "B", early), (2, 1, "A", early), (3, 3, "C", early), (3, 3, "C", early), (4, 3, "C", early), (3, 2, "B", early)]
+    test = [(2, 2, "B", late), (2, 2, "B", late), (2, 1, "A", late), (2, 9, "asdf", late), (9, 1, "A", late), (None, 1, "A", late), (4, 1, "A", after)]
+    lines = spark.createDataFrame(train + test, schema)
+    got = {r.method: tuple(r)[1:] for r in R.backtest(lines, k=1).collect()}
+    # Customer 2 has A; B is the only similar name, and the first of the best-sellers (B and C have two customers).
+    assert got == {"similar": (1, 1, 1, 1, 1.0, 1.0), "popular": (1, 1, 1, 1, 1.0, 1.0)}
+    got = {r.method: tuple(r)[1:] for r in R.backtest(spark.createDataFrame(train, schema)).collect()}
+    assert got == {"similar": (0, 0, 0, 0, None, None), "popular": (0, 0, 0, 0, None, None)}
