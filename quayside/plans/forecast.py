@@ -21,6 +21,7 @@ from quayside.functions.numbers import round_half_even
 from quayside.operators.metrics import monthly_demand
 from quayside.operators.sales import placed_between, sales_lines_of
 from quayside.operators.windows import position_in_series, previous_value, trailing_mean
+from quayside.plans.ingest import load_file
 from quayside.sources.tables import RetailTables
 
 WINDOW = 3
@@ -63,14 +64,18 @@ def mae(backtested: DataFrame) -> DataFrame:
                               round_half_even(F.col("mean_error"), 2).alias("mae")))
 
 
+def last_rows(series: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Per name: how many of its last ``window`` rows there are, how many have a value, their mean and the last month."""
+    last = Window.partitionBy("product_name").orderBy(F.col("month").desc())
+    tail = series.withColumn("from_end", F.row_number().over(last)).where(F.col("from_end") <= window)
+    return tail.groupBy("product_name").agg(F.count("*").alias("rows"), F.count("actual").alias("values"),
+                                            F.avg("actual").alias("mean"), F.max("month").alias("last_month"))
+
+
 def next_month(series: DataFrame, window: int = WINDOW) -> DataFrame:
     """Forecast for the month after each name's last month with sales, from
     its last ``window`` rows; names with fewer rows get none."""
-    last = Window.partitionBy("product_name").orderBy(F.col("month").desc())
-    tail = series.withColumn("from_end", F.row_number().over(last)).where(F.col("from_end") <= window)
-    return (tail.groupBy("product_name")
-                .agg(F.count("*").alias("rows"), F.count("actual").alias("values"),
-                     F.avg("actual").alias("mean"), F.max("month").alias("last_month"))
+    return (last_rows(series, window)
                 .where(F.col("rows") == F.lit(window))
                 .select("product_name",
                         F.add_months(F.col("last_month"), 1).alias("month"),
@@ -165,6 +170,33 @@ def tree_forecast(series: DataFrame, start: str = TEST_START, end: str = TEST_EN
                          F.round(F.greatest(F.col("prediction"), F.lit(0.0)), 2).alias("forecast"))
 
 
+def stock_on_hand(movements: DataFrame, variants: DataFrame, products: DataFrame) -> DataFrame:
+    """``(product_name, on_hand)``: the sum of all stock movements of a name's variants.
+
+    Movements of unknown variants or products don't count, and null quantities add nothing.
+    """
+    per_variant = movements.groupBy(F.col("product_variant_id").cast("bigint").alias("variant_id")).agg(F.sum("quantity").alias("quantity"))
+    names = variants.select(F.col("id").alias("variant_id"), "product_id").join(
+        products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")), "product_id")
+    return per_variant.join(names, "variant_id").groupBy("product_name").agg(F.sum("quantity").cast("decimal(38,3)").alias("on_hand"))
+
+
+def replenishment(series: DataFrame, stock: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Units to buy per name: the forecast less the stock, at least 0.
+
+    ``month`` is the month after the last one with sales of any name.  Names with fewer
+    than ``window`` months with sales are left out; an unknown quantity among the last
+    ones makes forecast and order unknown.
+    """
+    latest = F.max("last_month").over(Window.partitionBy())  # one row per name of the catalog
+    wanted = last_rows(series, window).withColumn("month", F.add_months(latest, 1)).where(F.col("rows") == window)
+    forecast = F.when(F.col("values") == window, round_half_even(F.col("mean"), 2))
+    on_hand = F.coalesce("on_hand", F.lit(0).cast("decimal(38,3)"))
+    return wanted.join(stock, "product_name", "left").select(
+        "product_name", "month", forecast.alias("forecast"), on_hand.alias("on_hand"),
+        F.when(forecast.isNotNull(), F.round(F.greatest(forecast - on_hand.cast("double"), F.lit(0.0)), 3)).alias("to_buy"))
+
+
 # -- entry points ------------------------------------------------------------
 
 def agg_monthly_demand_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,3 +237,9 @@ def tree_demand_forecaster_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_date_range_job(spark: SparkSession, folder: str) -> DataFrame:
     return placed_between(RetailTables(spark, folder).orders, TEST_START, TEST_END)
+
+
+def replenishment_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = RetailTables(spark, folder)
+    movements = load_file(t.csv_lines, "stock_movements.csv")
+    return replenishment(demand(t), stock_on_hand(movements, t.variants, t.products))

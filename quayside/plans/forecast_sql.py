@@ -56,3 +56,17 @@ DATE_RANGE_SQL = """
 SELECT * FROM shop_orders
 WHERE CAST(placed_at AS DATE) BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'
 """
+
+# A movement's variant and quantity are its cells 2 and 5; only later cells hold commas.
+REPLENISHMENT_SQL = f"""
+WITH m AS ({MONTHLY_DEMAND_SQL}),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY product_name ORDER BY month DESC) AS k FROM m),
+g AS (SELECT product_name, CASE WHEN COUNT(actual) = 3 THEN {half_even('AVG(actual)')} END AS forecast
+      FROM r WHERE k <= 3 GROUP BY product_name HAVING COUNT(*) = 3),
+cells AS (SELECT string_split(line, ',') AS c FROM csv_lines WHERE file_name = 'stock_movements.csv' AND line_no > 1),
+stock AS (SELECT p.name AS product_name, SUM(TRY_CAST(TRIM(c[5]) AS DECIMAL(18,3))) AS on_hand
+          FROM cells JOIN product_variants v ON v.id = TRY_CAST(TRIM(c[2]) AS BIGINT) JOIN products p ON p.id = v.product_id GROUP BY 1)
+SELECT product_name, CAST((SELECT MAX(month) FROM m) + INTERVAL 1 MONTH AS DATE) AS month, forecast, COALESCE(on_hand, 0) AS on_hand,
+       CASE WHEN forecast IS NOT NULL THEN ROUND(GREATEST(forecast - CAST(COALESCE(on_hand, 0) AS DOUBLE), 0), 3) END AS to_buy
+FROM g LEFT JOIN stock USING (product_name)
+"""

@@ -185,6 +185,17 @@ def cast_file(lines: DataFrame, file_name: str) -> DataFrame:
     return data.select(*typed_select(data, names, types, file_name))
 
 
+def load_file(lines: DataFrame, file_name: str) -> DataFrame:
+    """One file as the typed table that a folder load makes of it, stored for this run.
+
+    Storing it checks every cell once.  Filters and joins of a later query could
+    otherwise convert lines that they leave out, and fail on them.
+    """
+    target = fresh_folder(lines.sparkSession, "csv-file")
+    cast_file(lines, file_name).write.parquet(target)
+    return lines.sparkSession.read.parquet(target)
+
+
 def parse_dates(lines: DataFrame, file_name: str = DATE_FILE, column: str = DATE_COLUMN) -> DataFrame:
     """A date-time text column as timestamps and dates; invalid text fails."""
     rows = normalized_file(lines, file_name)

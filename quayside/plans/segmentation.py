@@ -66,10 +66,10 @@ def cohort_lines(cohort: DataFrame, lines: DataFrame, categories: DataFrame) ->
 
 
 def category_ranking(lines_with_names: DataFrame) -> DataFrame:
-    """Units per category ranked by units (ties to the lower id), with share."""
+    """Units per category ranked by units (null first, ties to the lower id), with share."""
     units = category_units(lines_with_names)
     everything = Window.partitionBy()
-    order = Window.orderBy(F.col("units").desc_nulls_last(), F.col("category_id").asc())
+    order = Window.orderBy(F.col("units").desc_nulls_first(), F.col("category_id").asc())
     return (units.withColumn("share", F.try_divide(F.col("units").cast("double"),
                                                    F.sum("units").over(everything).cast("double")))
                  .withColumn("rank", F.row_number().over(order).cast("int"))
@@ -124,9 +124,9 @@ def elite_cohort_trend(tables: RetailTables, min_categories: int = MIN_CATEGORIE
 
 def elite_top_category(tables: RetailTables, min_categories: int = MIN_CATEGORIES,
                        k: int = TOP_K, n: int = 1) -> DataFrame:
-    """The category where the elite cohort bought most units."""
+    """The category where the elite cohort bought most units; one without any known quantity comes first."""
     units = category_units(elite_category_quantities(tables, min_categories, k))
-    return (units.orderBy(F.col("units").desc_nulls_last(), F.col("category_id").asc())
+    return (units.orderBy(F.col("units").desc_nulls_first(), F.col("category_id").asc())
                  .limit(n).select("category_id", "category_name", "units"))
 
 

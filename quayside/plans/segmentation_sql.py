@@ -22,7 +22,7 @@ cohort_lines AS (SELECT l.line_id, l.customer_id, l.category_id, c.name AS categ
 ELITE_TOP_CATEGORY_SQL = _METRICS + """
 SELECT category_id, category_name, CAST(SUM(quantity) AS BIGINT) AS units
 FROM cohort_lines GROUP BY category_id, category_name
-ORDER BY units DESC NULLS LAST, category_id LIMIT 1
+ORDER BY units DESC NULLS FIRST, category_id LIMIT 1
 """
 
 ELITE_TOP_CUSTOMERS_SQL = _METRICS + """
@@ -36,7 +36,7 @@ units AS (SELECT category_id, category_name, CAST(SUM(quantity) AS BIGINT) AS un
           FROM cohort_lines GROUP BY category_id, category_name)
 SELECT category_id, category_name, units,
        CAST(units AS DOUBLE) / SUM(units) OVER () AS share,
-       CAST(ROW_NUMBER() OVER (ORDER BY units DESC NULLS LAST, category_id) AS INTEGER) AS rank
+       CAST(ROW_NUMBER() OVER (ORDER BY units DESC NULLS FIRST, category_id) AS INTEGER) AS rank
 FROM units
 """
 

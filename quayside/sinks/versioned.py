@@ -16,11 +16,14 @@ complete version.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
-_MANIFEST = "bucket bigint, written string, bucket_width bigint"
+#: One row per bucket, and one with row_schema that holds what the whole table keeps.
+_MANIFEST = "bucket bigint, written string, bucket_width bigint, row_schema string"
 
 
 def _manifest_path(root: str, version: int) -> str:
@@ -42,6 +45,15 @@ def _manifest(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.schema(_MANIFEST).json(_manifest_path(root, version))
 
 
+def _table(manifest: DataFrame):
+    return manifest.where(F.col("row_schema").isNotNull()).first()
+
+
+def _with_table(manifest: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The manifest's rows for some buckets and for the table."""
+    return manifest.join(buckets, "bucket", "left_semi").union(manifest.where(F.col("row_schema").isNotNull()))
+
+
 def _bucket(key: str, bucket_width: int) -> Column:
     return F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint")
 
@@ -59,15 +71,17 @@ def _commit(root: str, version: int, entries: DataFrame) -> None:
 
 def _rows(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
     """The rows of a manifest's buckets; Spark prunes the other partitions."""
-    return (spark.read.parquet(f"{root.rstrip('/')}/data")
+    fields = StructType.fromJson(json.loads(_table(manifest).row_schema))
+    return (spark.read.schema(fields.add("written", "string").add("bucket", "long")).parquet(f"{root.rstrip('/')}/data")
             .join(manifest.select("written", "bucket"), ["written", "bucket"], "left_semi").drop("written", "bucket"))
 
 
 def create(spark: SparkSession, df: DataFrame, root: str, key: str = "id", bucket_width: int = 100_000) -> int:
     """Write ``df`` as version 0 of a new table below ``root``, which keeps the bucket width."""
     written = _write(df, root, key, bucket_width, 0)
-    _commit(root, 0, df.select(_bucket(key, bucket_width).alias("bucket")).distinct().select(
-        "bucket", F.lit(written).alias("written"), F.lit(bucket_width).alias("bucket_width")))
+    table = spark.createDataFrame([(None, None, bucket_width, df.schema.json())], _MANIFEST)
+    _commit(root, 0, table.unionByName(df.select(_bucket(key, bucket_width).alias("bucket")).distinct()
+                                       .withColumn("written", F.lit(written)), allowMissingColumns=True))
     return 0
 
 
@@ -90,13 +104,11 @@ def upsert(batch: DataFrame, root: str, merge, key: str = "id") -> int:
     if latest is None:
         raise ValueError(f"no table below {root}")
     manifest = _manifest(spark, root, latest)
-    first = manifest.select("bucket_width").first()
-    if first is None:
-        raise ValueError(f"the table below {root} was created without rows, so it has no bucket width")
-    touched = batch.select(_bucket(key, first[0]).alias("bucket")).distinct()
+    bucket_width = _table(manifest).bucket_width
+    touched = batch.select(_bucket(key, bucket_width).alias("bucket")).distinct()
     cols = batch.columns
-    current = _rows(spark, root, manifest.join(touched, "bucket", "left_semi")).select(*cols)
-    written = _write(merge(current, batch.select(*cols)), root, key, first[0], latest + 1)
-    fresh = touched.select("bucket", F.lit(written).alias("written"), F.lit(first[0]).alias("bucket_width"))
-    _commit(root, latest + 1, manifest.join(touched, "bucket", "left_anti").unionByName(fresh))
+    current = _rows(spark, root, _with_table(manifest, touched)).select(*cols)
+    written = _write(merge(current, batch.select(*cols)), root, key, bucket_width, latest + 1)
+    _commit(root, latest + 1, manifest.join(touched, "bucket", "left_anti")
+            .unionByName(touched.withColumn("written", F.lit(written)), allowMissingColumns=True))
     return latest + 1

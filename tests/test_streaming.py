@@ -144,3 +144,16 @@ def test_a_table_takes_batches_of_one_query_only(spark, tmp_path):
     assert commits.write_batch(df, 0, root, query="first") is False
     with pytest.raises(ValueError, match="another streaming query"):
         commits.write_batch(df, 0, root, query="second")
+
+
+def test_order_table_can_start_empty(spark, tmp_path):
+    from quayside.operators.changes import latest_versions
+    from quayside.sinks import versioned
+    schema = "id bigint, status string, updated_at timestamp_ntz"
+    first = spark.createDataFrame([(1, "a", dt.datetime(2025, 1, 1)), (900_000, "b", dt.datetime(2025, 1, 1))], schema)
+    root = f"{tmp_path}/orders"
+    versioned.create(spark, first.limit(0), root)
+    assert versioned.read(spark, root).count() == 0
+    versioned.upsert(first, root, latest_versions)
+    versioned.upsert(spark.createDataFrame([(1, "c", dt.datetime(2025, 2, 1))], schema), root, latest_versions)
+    assert sorted((r.id, r.status) for r in versioned.read(spark, root).collect()) == [(1, "c"), (900_000, "b")]
