@@ -8,40 +8,111 @@ the file by its metadata.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
+from quayside.llm.word_hashes import free_text_memory
 from quayside.session import fresh_folder
 
 STRIPE_BYTES = 16 << 20
 #: Rows per entry of a stripe's index.
 INDEX_ROWS = 1000
-#: Encoded words remembered per Python worker before starting afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Texts are encoded together until they have so many bytes; a longer text comes alone.
+SLICE_BYTES = 8 << 20
+
+#: Parts of words remembered per Python worker, about 30 bytes each, before starting afresh.
+REMEMBERED_PARTS = 1_000_000
+
+_LETTERS = "a-z\u00df-\u00f6\u00f8-\u00ff"
+# How the tokenizer cuts a word before merging: contractions, letters, single digits, the rest.
+_PARTS = rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^{_LETTERS}0-9]+"
+# Other characters may be normalised or cut in ways that only the tokenizer knows.
+_UNUSUAL = "[^\\x00-\\x7f\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]"
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values, pa.int32()))
+
+
+def _gather(lists: pa.ListArray, which: np.ndarray, groups: np.ndarray) -> pa.ListArray:
+    """The chosen lists joined in groups, which start at the places ``groups`` (one entry more than groups)."""
+    sizes = lists.value_lengths().to_numpy()[which]
+    offsets = np.append(0, np.cumsum(sizes))[groups]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), lists.take(pa.array(which)).flatten())
 
 
 class WordEncoder:
-    """A tokenizer whose tokens never span white space, applied once per distinct word."""
+    """A lower-casing BPE tokenizer with word ends, applied once per distinct part of a word.
+
+    No token spans white space, nor two parts of a word.  Words with characters
+    beyond ASCII and western European letters go through the tokenizer as a whole.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # a text can't smuggle in control tokens
-        self.known: dict[str, bytes] = {}
-
-    def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<i4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in split]
+        model = json.loads(definition)["model"]
+        self.is_end = np.zeros(max(model["vocab"].values()) + 1, bool)
+        self.is_end[[number for token, number in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])]] = True
+        self._forget()
+
+    def _encode_parts(self, parts: list[str]) -> pa.ListArray:
+        joined = [" ".join(parts[at:at + 200]) for at in range(0, len(parts), 200)]
+        found = [np.array(one.ids, "int32") for one in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, "int32"), *found])
+        sizes = np.diff(np.flatnonzero(self.is_end[ids]), prepend=-1)
+        if len(sizes) != len(parts):
+            raise ValueError("the tokenizer cuts words in another way than expected")
+        return _lists(ids, sizes)
+
+    def _places(self, parts: pa.StringArray) -> np.ndarray:
+        """Where ``self.ids`` has the ids of distinct parts; new ones are encoded."""
+        if len(self.known) > REMEMBERED_PARTS:
+            self._forget()
+        places = pc.index_in(parts, value_set=self.known)
+        new = parts.filter(places.is_null())
+        found = pc.fill_null(places, -1).to_numpy().copy()
+        found[found < 0] = len(self.known) + np.arange(len(new))
+        self.known, self.ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.ids, self._encode_parts(new.to_pylist())])
+        return found
+
+    def _forget(self) -> None:
+        self.known, self.ids = pa.array([""]), _lists(np.zeros(0), np.zeros(1))
+
+    def _words(self, words: pa.StringArray) -> pa.ListArray:
+        unusual = pc.match_substring_regex(words, _UNUSUAL).to_numpy(zero_copy_only=False)
+        cut = pc.split_pattern(pc.replace_substring_regex(pc.utf8_lower(pc.if_else(unusual, "", words)), _PARTS, r"\0 "), " ")
+        parts = cut.flatten().dictionary_encode()
+        places = self._places(parts.dictionary)
+        usual = _gather(self.ids, places[parts.indices.to_numpy()], cut.offsets.to_numpy())
+        if not unusual.any():
+            return usual
+        whole = [np.array(one.ids, "int32") for one in self.tokenizer.encode_batch_fast(words.filter(pa.array(unusual)).to_pylist(), add_special_tokens=False)]
+        whole = _lists(np.concatenate(whole), np.array([len(ids) for ids in whole]))
+        which = np.where(unusual, len(words) + np.cumsum(unusual) - 1, np.arange(len(words)))
+        return _gather(pa.concat_arrays([usual, whole]), which, np.arange(len(words) + 1))
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """The ids of every text; there must be no nulls."""
+        split = pc.split_pattern(pc.replace_substring_regex(texts, r"[\t\n\x0b\f\r]", " "), " ")
+        words = split.flatten().dictionary_encode()
+        if not len(words.dictionary):
+            return _lists(np.zeros(0), np.zeros(len(texts)))
+        return _gather(self._words(words.dictionary), words.indices.to_numpy(), split.offsets.to_numpy())
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
 
 
 def write_token_files(docs: DataFrame, target: str, tokenizer_file: str, end_id: int) -> None:
@@ -57,19 +128,30 @@ def write_token_files(docs: DataFrame, target: str, tokenizer_file: str, end_id:
         definition = file.read()
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        encoder, start = WordEncoder(definition), 0
+        encoder, start = _encoder(definition), 0
         for batch in batches:
-            tokens = [np.append(ids, np.int32(end_id)) for ids in encoder.encode_batch(batch["text"].tolist())]
-            sizes = np.array([len(ids) for ids in tokens], "int64")
-            starts = start + np.cumsum(sizes) - sizes
-            start += int(sizes.sum())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": sizes, "file_start": starts, "tokens": tokens})
+            ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy())
+            first = 0
+            while first < len(batch):
+                limit = (ends[first - 1] if first else 0) + SLICE_BYTES
+                last = max(first + 1, int(np.searchsorted(ends, limit, "right")))
+                rows = batch.slice(first, last - first)
+                found = encoder.encode(rows.column("text"))
+                sizes = found.value_lengths().to_numpy() + 1
+                tokens = np.insert(found.flatten().to_numpy(), found.offsets.to_numpy()[1:] - found.offsets[0].as_py(), end_id)
+                starts = start + np.cumsum(sizes, dtype="int64") - sizes
+                start += int(sizes.sum())
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(starts), _lists(tokens, sizes)],
+                                                 ["doc_id", "n_tokens", "file_start", "tokens"])
+                first = last
+                del found, tokens
+                free_text_memory()
 
     (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInPandas(encode, f"doc_id {id_type}, n_tokens long, file_start long, tokens array<int>")
+     .mapInArrow(encode, f"doc_id {id_type}, n_tokens long, file_start long, tokens array<int>")
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.stripe.size", STRIPE_BYTES)
      .option("orc.row.index.stride", INDEX_ROWS).option("compression", "zstd").orc(target))
 
@@ -91,12 +173,15 @@ def token_checksums(tokens: DataFrame) -> DataFrame:
     """doc_id, start, n_tokens and the CRC-32 of the ids as little-endian 32-bit integers."""
     id_type = tokens.schema["doc_id"].dataType.simpleString()
 
-    def checksum(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            crc = [zlib.crc32(np.asarray(ids, "<u4").tobytes()) for ids in batch.pop("tokens")]
-            yield batch.assign(ids_crc32=np.array(crc, "int64"))
+            tokens = batch.column("tokens")
+            ids, offsets = tokens.values.to_numpy().astype("<u4", copy=False), tokens.offsets.to_pylist()
+            crc = [zlib.crc32(ids[first:last]) for first, last in zip(offsets[:-1], offsets[1:])]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, ("doc_id", "start", "n_tokens")), pa.array(crc, pa.int64())],
+                                             ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return tokens.mapInPandas(checksum, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long")
+    return tokens.mapInArrow(checksum, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long")
 
 
 def token_files_job(spark: SparkSession, folder: str, tokenizer_file: str | None = None,

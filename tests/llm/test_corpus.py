@@ -162,6 +162,36 @@ def test_token_files(spark, docs, empty, tmp_path):
         assert (row.start, row.n_tokens) == (at, len(row.tokens))
         at += len(row.tokens)
     token_files.write_token_files(empty, f"{tmp_path}/none", tokenizer("word_bpe_49k.json"), 2)
+    assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_word_encoder_equals_the_tokenizer(monkeypatch):
+    import pyarrow as pa
+    monkeypatch.setattr(token_files, "REMEMBERED_PARTS", 40)
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    parts = ["it's", "'s", "'sale", "''s", "?'re", "Don'T", "a", "É", "ß", "ñé", "İ", "ﬁ", "e\u0301", "\u0301", "Σας", "12", "3²", "½", "日本", "—", "’s", "👍",
+             "<|endoftext|>", "...", ".", "_", "\t", "\n", "\x0b", "\x1c", "\x85", "\xa0", "\u3000", " ", "  ", "×", "ÿ", "\0", "\r\n"]
+    draw = random.Random(2)
+    for size in (0, 1, 3000, 3000):
+        texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(size)]
+        for text, ids in zip(texts, encoder.encode(pa.array(texts, pa.string())).to_pylist()):
+            assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_lookup_by_identifier_reads_few_rows(spark, tmp_path, monkeypatch):
+    from pyarrow import orc
+    monkeypatch.setattr(token_files, "STRIPE_BYTES", 1 << 16)
+    docs = spark.createDataFrame([(i * 2, prose(i, 40)) for i in range(6000)], "doc_id long, text string")
+    token_files.write_token_files(docs, f"{tmp_path}/tokens", tokenizer("word_bpe_49k.json"), 2)
+    files = [f"{tmp_path}/tokens/{name}" for name in os.listdir(f"{tmp_path}/tokens") if name.endswith(".orc")]
+    assert sum(orc.ORCFile(name).nstripes for name in files) > len(files)
+    # 5001 lies within the range of an index entry, so only the Bloom filter can exclude it.
+    for doc_id, found, most in ((5000, 1, token_files.INDEX_ROWS), (5001, 0, 0)):
+        rows = spark.read.orc(f"{tmp_path}/tokens").where(F.col("doc_id") == doc_id).select("doc_id", "tokens")
+        assert len(rows.collect()) == found
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+        assert scan.metrics().apply("numOutputRows").value() <= most
 
 
 def test_web_archive(spark, tmp_path):
