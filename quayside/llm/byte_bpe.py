@@ -16,38 +16,31 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
+
+from quayside.llm.id_lists import KnownStrings, gather, join_lists, replace_lists, text_slices
+from quayside.llm.word_hashes import free_text_memory
 
 # How the vocabulary's authors split a text before merging.  White space is
 # Unicode's own property; the regex module's \s would add four control characters.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Encoded words remembered per Python worker before starting afresh.
-REMEMBERED_WORDS = 600_000
-
-
-class _Words(dict):
-    """Token ids of words that follow a blank, encoded when first asked for."""
-
-    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        ids = self.encode(" " + word)
-        if len(word) < 100:
-            self[word] = ids
-        return ids
+#: Pieces of text remembered per Python worker (about 30 bytes each), and pairs of tokens.
+REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PAIRS = 400_000
+# A blank before white space or the end: a cut there could divide one match of the pattern.
+_LONG_GAP = " (?:[\x00-\x20\x7f-\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|$)"
 
 
 class ByteBPE:
@@ -66,10 +59,8 @@ class ByteBPE:
         self.shorter: dict[int, int] = {}
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.pattern = regex.compile(SPLIT_PATTERN)
-        # White space in which a cut before a blank could divide one match of the pattern.
-        self.long_gap = re.compile(r" (?:\s|$)")
-        self.words = _Words(self._encode_word)
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces = KnownStrings(lambda pieces: join_lists([self.encode_piece(piece.encode("utf-8").decode("latin-1")) for piece in pieces]),
+                                   REMEMBERED_PIECES)
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for a single byte."""
@@ -106,7 +97,7 @@ class ByteBPE:
     def can_follow(self, left: int, right: int) -> bool:
         pair = left, right
         if pair not in self.beside:
-            if len(self.beside) > 4 * REMEMBERED_WORDS:
+            if len(self.beside) > REMEMBERED_PAIRS:
                 self.beside.clear()
             self.beside[pair] = self._adjacent(left, right, len(self.ranks) + 1)
         return self.beside[pair]
@@ -157,31 +148,28 @@ class ByteBPE:
                 at -= sizes[token]
                 previous = path[-1] if path else -1
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        ids: list[int] = []
-        for piece in self.pattern.findall(word):
-            found = self.pieces.get(piece)
-            if found is None:
-                if len(self.pieces) >= REMEMBERED_WORDS:
-                    self.pieces.clear()
-                found = self.encode_piece(piece.encode("utf-8").decode("latin-1"))
-                if len(piece) < 100:
-                    self.pieces[piece] = found
-            ids += found
-        return tuple(ids)
-
     def encode(self, text: str) -> list[int]:
-        """Token ids of a text, without special tokens.
+        """Token ids of a text, without special tokens."""
+        return [token for piece in self.pattern.findall(text) for token in self.encode_piece(piece.encode("utf-8").decode("latin-1"))]
+
+    def encode_all(self, texts: pa.StringArray) -> pa.ListArray:
+        """Token ids of many texts (no nulls), each distinct piece of text encoded once.
 
-        No match of the pattern spans the start of a run of white space, so the
-        text can be cut before blanks and each such word encoded once.
+        No match of the pattern spans the start of a run of white space, so texts are
+        cut before blanks; the few in which that doesn't hold are encoded by themselves.
         """
-        if self.long_gap.search(text):
-            return list(self._encode_word(text))
-        first, *rest = text.split(" ")
-        ids = list(self._encode_word(first))
-        ids.extend(chain.from_iterable(map(self.words.__getitem__, rest)))
-        return ids
+        gaps = pc.match_substring_regex(texts, _LONG_GAP).to_numpy(zero_copy_only=False)
+        split = pc.split_pattern(pc.if_else(gaps, "", texts), " ")
+        offsets = split.offsets.to_numpy()
+        blank = np.full(offsets[-1] - offsets[0], " ", object)
+        blank[offsets[:-1] - offsets[0]] = ""  # only a text's first word has no blank before it
+        words = pc.binary_join_element_wise(pa.array(blank, pa.string()), split.flatten(), "").dictionary_encode()
+        cut = list(map(self.pattern.findall, words.dictionary.to_pylist()))
+        pieces = pa.array(chain.from_iterable(cut), pa.string()).dictionary_encode()
+        places = self.pieces.places(pieces.dictionary)
+        of_words = gather(self.pieces.ids, places[pieces.indices.to_numpy()], np.append(0, np.cumsum([len(own) for own in cut], dtype="int64")))
+        found = gather(of_words, words.indices.to_numpy(), offsets - offsets[0])
+        return replace_lists(found, gaps, join_lists([self.encode(text) for text in texts.filter(pa.array(gaps)).to_pylist()])) if gaps.any() else found
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -196,26 +184,28 @@ def _loaded(lines: bytes) -> ByteBPE:
     return ByteBPE(parse_ranks(lines))
 
 
-def with_tokens(docs: DataFrame, ranks_file: str, columns: str,
-                row: Callable[[ByteBPE, str], tuple]) -> DataFrame:
-    """Append ``columns`` computed by ``row(bpe, text)`` to doc_id, in Arrow batches.
+def with_tokens(docs: DataFrame, ranks_file: str, columns: dict[str, pa.DataType],
+                compute: Callable[[ByteBPE, pa.ListArray], list]) -> DataFrame:
+    """doc_id and ``columns``, computed by ``compute(bpe, tokens)`` for some texts at a time.
 
-    The rank file (under 1 MB) is read where the job is submitted and sent along.
+    The rank file (under 1 MB) is read where the job is submitted and sent along.  A
+    task never holds the tokens of a whole batch.
     """
     with open(ranks_file, "rb") as file:
         lines = file.read()
-    names = [column.split()[0] for column in columns.split(", ")]
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(lines)
         for batch in batches:
-            rows = [row(bpe, text or "") for text in batch["text"]]
-            out = pd.DataFrame(rows, columns=names)
-            out.insert(0, "doc_id", batch["doc_id"])
-            yield out
+            for part in text_slices(batch):
+                found = compute(bpe, bpe.encode_all(pc.fill_null(part.column("text"), "")))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, found, columns.values())], ["doc_id", *columns])
+                del found
+                free_text_memory()
 
-    return docs.select("doc_id", "text").mapInPandas(encode, f"doc_id {id_type}, {columns}")
+    kinds = ", ".join(f"{name} {from_arrow_type(kind).simpleString()}" for name, kind in columns.items())
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, {kinds}")
 
 
 def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -225,7 +215,7 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     own: repeated rows and null identifiers are kept as they are, other columns
     are dropped, and an empty table gives an empty result.
     """
-    return with_tokens(docs, ranks_file, "tokens array<int>", lambda bpe, text: (bpe.encode(text),))
+    return with_tokens(docs, ranks_file, {"tokens": pa.list_(pa.int32())}, lambda _, tokens: [tokens])
 
 
 def decode_documents(tokens: DataFrame, ranks_file: str) -> DataFrame:
@@ -249,12 +239,13 @@ def token_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
     The digests cover the decimal ids joined by blanks and the bytes that those
     ids decode to, so two tokenizer builds can be compared without their output.
     """
-    def digests(bpe: ByteBPE, text: str) -> tuple:
-        ids = bpe.encode(text)
-        return (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
-                hashlib.sha256(bpe.decode(ids)).hexdigest())
+    def digests(bpe: ByteBPE, tokens: pa.ListArray) -> list:
+        ids, ends = tokens.flatten().to_pylist(), np.append(0, np.cumsum(tokens.value_lengths().to_numpy())).tolist()
+        own = [ids[first:last] for first, last in zip(ends[:-1], ends[1:])]
+        return [list(map(len, own)), [hashlib.sha256(" ".join(map(str, part)).encode()).hexdigest() for part in own],
+                [hashlib.sha256(bpe.decode(part)).hexdigest() for part in own]]
 
-    return with_tokens(docs, ranks_file, "n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
+    return with_tokens(docs, ranks_file, {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}, digests)
 
 
 def token_digests_job(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:

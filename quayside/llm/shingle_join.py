@@ -23,9 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quayside.llm.components import connected_components
+from quayside.llm.id_lists import text_slices
 from quayside.llm.word_hashes import free_text_memory, hash_words, mix, slices
 from quayside.llm.scratch import Scratch
 
@@ -34,6 +36,8 @@ WORDS = 5
 COMMON_SHARE = 0.01
 #: Sets that one task compares at once; larger clusters are compared in blocks of this size.
 BLOCK_SETS = 4000
+#: Texts whose shingles a task holds at once.
+SLICE_BYTES = 4 << 20
 #: Shingles that one task counts, about.
 TASK_SHINGLES = 200_000
 
@@ -64,23 +68,24 @@ def _name(shingles: np.ndarray) -> int:
 def shingle_counts(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """doc_id, n_shingles, set (a name for the set; null if empty) and common.
 
-    ``common`` holds the shingles in at least COMMON_SHARE of a slice's
-    documents, with their number, in the row of the slice's first document.
+    ``common`` holds the shingles in at least COMMON_SHARE of some documents that
+    were read together, with their number, in the row of the first of them.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch["text"].tolist(), words)
-            common: list = [None] * len(sets)
-            for first in range(0, len(sets), 1000):
-                found, times = np.unique(np.concatenate(sets[first:first + 1000]), return_counts=True)
-                often = times >= max(8, COMMON_SHARE * len(sets[first:first + 1000]))
-                common[first] = [{"shingle": int(s), "n": int(n)} for s, n in zip(found[often].astype("int64"), times[often])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": np.array([len(s) for s in sets], "int64"),
-                                "set": pd.array([_name(s) if len(s) else None for s in sets], "Int64"), "common": common})
-        batch = sets = None
-        free_text_memory()
+            for part in text_slices(batch, SLICE_BYTES):
+                sets = shingle_sets(part.column("text").to_pylist(), words)
+                found, times = np.unique(np.concatenate(sets), return_counts=True)
+                often = times >= max(8, COMMON_SHARE * len(sets))
+                common = [{"shingle": int(s), "n": int(n)} for s, n in zip(found[often].astype("int64"), times[often])]
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_name(s) if len(s) else None for s in sets], pa.int64()),
+                    pa.array([common] + [None] * (len(sets) - 1), pa.list_(pa.struct({"shingle": pa.int64(), "n": pa.int64()})))],
+                    ["doc_id", "n_shingles", "set", "common"])
+                del sets, found, times
+                free_text_memory()
 
-    return docs.mapInPandas(count, "doc_id long, n_shingles long, set long, common array<struct<shingle long, n long>>")
+    return docs.mapInArrow(count, "doc_id long, n_shingles long, set long, common array<struct<shingle long, n long>>")
 
 
 def _packed(frame: dict[str, np.ndarray], to: np.ndarray, name: str) -> pd.DataFrame:
@@ -95,36 +100,38 @@ def _joined(column: pd.Series, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
-def shared_shingles(docs: DataFrame, common: np.ndarray, total: int, threshold: int, scratch: Scratch,
-                    words: int = WORDS) -> DataFrame:
+def shared_shingles(docs: DataFrame, common: np.ndarray, total: int, threshold: int, words: int = WORDS) -> DataFrame:
     """set, size, shared and rare of every set that shares enough shingles to be linked.
 
     ``shared`` are its shingles that other sets have too, as bytes; ``rare`` so
     many of the rarest that a similar set must have one of them.  Shingles
     travel as arrays, a row for each pair of tasks.  ``total`` is the number of
-    shingles of all documents.  The result reads the table ``sent`` of ``scratch``.
+    shingles of all documents.
     """
     parts, set_parts = 1 + total // TASK_SHINGLES, 1 + total // (5 * TASK_SHINGLES)  # most shingles aren't shared
     columns = "sets binary, sizes binary, shingles binary, counts binary"
 
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].tolist()
-            for first, last in slices(texts, 4 << 20):
-                sets = {_name(s): s for s in shingle_sets(texts[first:last], words) if len(s)}
+            for part in text_slices(batch, SLICE_BYTES):
+                sets = {_name(s): s for s in shingle_sets(part.column("text").to_pylist(), words) if len(s)}
                 if sets:
                     sizes = np.array([len(s) for s in sets.values()])
                     shingles = np.concatenate(list(sets.values()))
-                    known = np.isin(shingles, common)
                     names = np.repeat(np.array(list(sets), "int64"), sizes)
+                    del sets
+                    known = np.isin(shingles, common)
                     # A common shingle needs no count: it goes straight to its set's task.
                     to = np.where(known, -1 - names % set_parts, (shingles % np.uint64(parts)).astype("int64"))
-                    yield _packed({"sets": names, "sizes": np.repeat(sizes, sizes).astype("uint32"), "shingles": shingles,
-                                   "counts": np.where(known, 1 << 31, 0).astype("uint32")}, to, "part")
-        batch = texts = None
-        free_text_memory()
+                    yield pa.RecordBatch.from_pandas(_packed({
+                        "sets": names, "sizes": np.repeat(sizes, sizes).astype("uint32"), "shingles": shingles,
+                        "counts": np.where(known, 1 << 31, 0).astype("uint32")}, to, "part"), preserve_index=False)
+                    del shingles, names, known, to
+                free_text_memory()
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
+        if rows["part"].iat[0] < 0:  # common shingles, for the set's task
+            return rows.assign(part=-1 - rows["part"])
         names, sizes, shingles = _joined(rows["sets"], "int64"), _joined(rows["sizes"], "uint32"), _joined(rows["shingles"], "uint64")
         order = np.lexsort((names, shingles))
         names, sizes, shingles = names[order], sizes[order], shingles[order]
@@ -153,9 +160,8 @@ def shared_shingles(docs: DataFrame, common: np.ndarray, total: int, threshold:
                 out.append((key, size, np.sort(own).tobytes(), own[:n - least + 1].astype("int64")))
         return pd.DataFrame(out, columns=["set", "size", "shared", "rare"])
 
-    sent = scratch.store(docs.mapInPandas(send, f"part long, {columns}"), "sent")  # read twice below
-    counted = sent.where("part >= 0").groupBy("part").applyInPandas(count, f"part long, {columns}")
-    ready = sent.where("part < 0").withColumn("part", -1 - F.col("part")).union(counted)
+    sent = docs.mapInArrow(send, f"part long, {columns}")
+    ready = sent.groupBy("part").applyInPandas(count, f"part long, {columns}")
     return ready.groupBy("part").applyInPandas(select, "set long, size long, shared binary, rare array<long>")
 
 
@@ -219,8 +225,7 @@ def near_copies(docs: DataFrame, threshold: int = 80, words: int = WORDS) -> Dat
         F.col("n") >= max(8, COMMON_SHARE * total))  # so few that their documents' mean size / COMMON_SHARE bounds them
     common = np.array([row[0] for row in common.select("shingle").collect()], "int64").view("uint64")
 
-    shared = scratch.store(shared_shingles(docs, common, shingles, threshold, scratch, words), "shared")
-    scratch.remove("sent")
+    shared = scratch.store(shared_shingles(docs, common, shingles, threshold, words), "shared")
     rare = shared.select("set", F.explode("rare").alias("shingle"))
     first = rare.groupBy("shingle").agg(F.min("set").alias("first"))
     clusters = connected_components(rare.join(first, "shingle").select(F.col("set").alias("a"), F.col("first").alias("b")))

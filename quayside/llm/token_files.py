@@ -20,14 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
+from quayside.llm.id_lists import KnownStrings, gather, join_lists, lists, replace_lists, text_slices
 from quayside.llm.word_hashes import free_text_memory
 from quayside.session import fresh_folder
 
 STRIPE_BYTES = 16 << 20
 #: Rows per entry of a stripe's index.
 INDEX_ROWS = 1000
-#: Texts are encoded together until they have so many bytes; a longer text comes alone.
-SLICE_BYTES = 8 << 20
 
 #: Parts of words remembered per Python worker, about 30 bytes each, before starting afresh.
 REMEMBERED_PARTS = 1_000_000
@@ -39,17 +38,6 @@ _PARTS = rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^{_LETTERS}0-9]+"
 _UNUSUAL = "[^\\x00-\\x7f\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]"
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values, pa.int32()))
-
-
-def _gather(lists: pa.ListArray, which: np.ndarray, groups: np.ndarray) -> pa.ListArray:
-    """The chosen lists joined in groups, which start at the places ``groups`` (one entry more than groups)."""
-    sizes = lists.value_lengths().to_numpy()[which]
-    offsets = np.append(0, np.cumsum(sizes))[groups]
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), lists.take(pa.array(which)).flatten())
-
-
 class WordEncoder:
     """A lower-casing BPE tokenizer with word ends, applied once per distinct part of a word.
 
@@ -63,51 +51,38 @@ class WordEncoder:
         model = json.loads(definition)["model"]
         self.is_end = np.zeros(max(model["vocab"].values()) + 1, bool)
         self.is_end[[number for token, number in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])]] = True
-        self._forget()
+        self.parts = KnownStrings(self._encode_parts, REMEMBERED_PARTS)
 
     def _encode_parts(self, parts: list[str]) -> pa.ListArray:
-        joined = [" ".join(parts[at:at + 200]) for at in range(0, len(parts), 200)]
-        found = [np.array(one.ids, "int32") for one in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
-        ids = np.concatenate([np.zeros(0, "int32"), *found])
-        sizes = np.diff(np.flatnonzero(self.is_end[ids]), prepend=-1)
-        if len(sizes) != len(parts):
+        parts = [part or " " for part in parts]
+        known = [part for part in parts if part != " "]
+        joined = [" ".join(known[at:at + 200]) for at in range(0, len(known), 200)]
+        ids = np.concatenate([np.zeros(0, "int32"), *(np.array(one.ids, "int32") for one in self._encode(joined))])
+        sizes = np.zeros(len(parts), "int64")
+        ends = np.flatnonzero(self.is_end[ids])
+        if len(ends) != len(known):
             raise ValueError("the tokenizer cuts words in another way than expected")
-        return _lists(ids, sizes)
-
-    def _places(self, parts: pa.StringArray) -> np.ndarray:
-        """Where ``self.ids`` has the ids of distinct parts; new ones are encoded."""
-        if len(self.known) > REMEMBERED_PARTS:
-            self._forget()
-        places = pc.index_in(parts, value_set=self.known)
-        new = parts.filter(places.is_null())
-        found = pc.fill_null(places, -1).to_numpy().copy()
-        found[found < 0] = len(self.known) + np.arange(len(new))
-        self.known, self.ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.ids, self._encode_parts(new.to_pylist())])
-        return found
-
-    def _forget(self) -> None:
-        self.known, self.ids = pa.array([""]), _lists(np.zeros(0), np.zeros(1))
+        sizes[[part != " " for part in parts]] = np.diff(ends, prepend=-1)
+        return lists(ids, sizes)
+
+    def _encode(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
     def _words(self, words: pa.StringArray) -> pa.ListArray:
         unusual = pc.match_substring_regex(words, _UNUSUAL).to_numpy(zero_copy_only=False)
         cut = pc.split_pattern(pc.replace_substring_regex(pc.utf8_lower(pc.if_else(unusual, "", words)), _PARTS, r"\0 "), " ")
         parts = cut.flatten().dictionary_encode()
-        places = self._places(parts.dictionary)
-        usual = _gather(self.ids, places[parts.indices.to_numpy()], cut.offsets.to_numpy())
+        places = self.parts.places(parts.dictionary)
+        usual = gather(self.parts.ids, places[parts.indices.to_numpy()], cut.offsets.to_numpy())
         if not unusual.any():
             return usual
-        whole = [np.array(one.ids, "int32") for one in self.tokenizer.encode_batch_fast(words.filter(pa.array(unusual)).to_pylist(), add_special_tokens=False)]
-        whole = _lists(np.concatenate(whole), np.array([len(ids) for ids in whole]))
-        which = np.where(unusual, len(words) + np.cumsum(unusual) - 1, np.arange(len(words)))
-        return _gather(pa.concat_arrays([usual, whole]), which, np.arange(len(words) + 1))
+        return replace_lists(usual, unusual, join_lists([one.ids for one in self._encode(words.filter(pa.array(unusual)).to_pylist())]))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of every text; there must be no nulls."""
         split = pc.split_pattern(pc.replace_substring_regex(texts, r"[\t\n\x0b\f\r]", " "), " ")
         words = split.flatten().dictionary_encode()
-        if not len(words.dictionary):
-            return _lists(np.zeros(0), np.zeros(len(texts)))
-        return _gather(self._words(words.dictionary), words.indices.to_numpy(), split.offsets.to_numpy())
+        return gather(self._words(words.dictionary), words.indices.to_numpy(), split.offsets.to_numpy())
 
 
 @lru_cache(maxsize=1)
@@ -132,20 +107,14 @@ def write_token_files(docs: DataFrame, target: str, tokenizer_file: str, end_id:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         encoder, start = _encoder(definition), 0
         for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy())
-            first = 0
-            while first < len(batch):
-                limit = (ends[first - 1] if first else 0) + SLICE_BYTES
-                last = max(first + 1, int(np.searchsorted(ends, limit, "right")))
-                rows = batch.slice(first, last - first)
+            for rows in text_slices(batch):
                 found = encoder.encode(rows.column("text"))
                 sizes = found.value_lengths().to_numpy() + 1
                 tokens = np.insert(found.flatten().to_numpy(), found.offsets.to_numpy()[1:] - found.offsets[0].as_py(), end_id)
                 starts = start + np.cumsum(sizes, dtype="int64") - sizes
                 start += int(sizes.sum())
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(starts), _lists(tokens, sizes)],
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(starts), lists(tokens, sizes)],
                                                  ["doc_id", "n_tokens", "file_start", "tokens"])
-                first = last
                 del found, tokens
                 free_text_memory()
 

@@ -10,6 +10,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,8 +143,9 @@ def test_byte_bpe_equals_the_merge_procedure(docs, empty):
     other = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=bpe.ranks, special_tokens={})
     draw = random.Random(4)
     letters = "ab thein  \n\t'sreé日👍\x1c\x85 ٣1²!\r."
-    for text in ["".join(draw.choice(letters) for _ in range(draw.choice((3, 9, 60)))) for _ in range(3000)] + ["a" * 2000, " " * 300]:
-        assert bpe.encode(text) == other.encode_ordinary(text), text
+    texts = ["".join(draw.choice(letters) for _ in range(draw.choice((3, 9, 60)))) for _ in range(3000)] + ["a" * 2000, " " * 300, "", " ", "a b  c ", "\u2003x \u2003"]
+    for text, ids in zip(texts, bpe.encode_all(pa.array(texts)).to_pylist()):
+        assert bpe.encode(text) == ids == other.encode_ordinary(text), ascii(text)
     encoded = byte_bpe.encode_documents(docs, tokenizer("byte_bpe_50k.tiktoken"))
     back = byte_bpe.decode_documents(encoded, tokenizer("byte_bpe_50k.tiktoken"))
     assert rows(back) == rows(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
@@ -166,7 +168,6 @@ def test_token_files(spark, docs, empty, tmp_path):
 
 
 def test_word_encoder_equals_the_tokenizer(monkeypatch):
-    import pyarrow as pa
     monkeypatch.setattr(token_files, "REMEMBERED_PARTS", 40)
     with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
         encoder = token_files.WordEncoder(file.read())
