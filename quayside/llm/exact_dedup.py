@@ -80,7 +80,8 @@ def exact_copies(spark: SparkSession, folder: str, state: str | None = None,
     state = state or fresh_folder(spark, "dedup-state")
     hits = f"{state}-hits"
     update_state(spark, folder, state, digest).where("n > 1").write.mode("overwrite").parquet(hits)
-    hit = spark.read.parquet(hits).select("digest", "path")
+    # Hits grow with the corpus, so they are dealt out, never sent to all tasks.
+    hit = spark.read.parquet(hits).select("digest", "path").hint("merge")
 
     text = F.coalesce("text", F.lit(""))
     docs = spark.read.parquet(folder).select("doc_id", text.alias("text"), digest(text).alias("digest"))
@@ -92,9 +93,11 @@ def exact_copies(spark: SparkSession, folder: str, state: str | None = None,
     groups.write.mode("overwrite").parquet(checked)
     groups = spark.read.parquet(checked)
 
-    # Different texts under one digest: only these need their text in the join.
-    mixed = groups.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select(
-        "digest", F.lit(True).alias("mixed"))
+    # Different texts under one digest: only these need their text in the join.  There are
+    # hardly ever any; once stored, Spark knows so and leaves all other texts where they are.
+    groups.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select(
+        "digest", F.lit(True).alias("mixed")).write.mode("overwrite").parquet(f"{state}-mixed")
+    mixed = spark.read.parquet(f"{state}-mixed")
     exact = F.when(F.col("mixed"), F.col("text")).alias("exact")
     kept = groups.join(mixed, "digest", "left").select("digest", exact, "path", "keep_id", "group_size")
     rows = docs.join(mixed, "digest", "left").select(
