@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quayside.llm.components import connected_components
@@ -38,8 +39,10 @@ COMMON_SHARE = 0.01
 BLOCK_SETS = 4000
 #: Texts whose shingles a task holds at once.
 SLICE_BYTES = 4 << 20
+#: A common shingle's count; others stop one below, which is exact enough to find rare ones.
+MOST = (1 << 16) - 1
 #: Shingles that one task counts, about.
-TASK_SHINGLES = 200_000
+TASK_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: list[str], words: int = WORDS) -> list[np.ndarray]:
@@ -88,81 +91,106 @@ def shingle_counts(docs: DataFrame, words: int = WORDS) -> DataFrame:
     return docs.mapInArrow(count, "doc_id long, n_shingles long, set long, common array<struct<shingle long, n long>>")
 
 
-def _packed(frame: dict[str, np.ndarray], to: np.ndarray, name: str) -> pd.DataFrame:
-    """One row for each value of ``to``, with the other columns' values as bytes."""
-    order = np.argsort(to, kind="stable")
-    keys, firsts = np.unique(to[order], return_index=True)
-    cut = {column: [part.tobytes() for part in np.split(values[order], firsts[1:])] for column, values in frame.items()}
-    return pd.DataFrame({name: keys.astype("int64")} | (cut if len(keys) else {column: [] for column in frame}))
+def _cut(values: np.ndarray, firsts: np.ndarray) -> list[bytes]:
+    return [part.tobytes() for part in np.split(values, firsts[1:])]
 
 
 def _joined(column: pd.Series, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
+def _short_names(names: np.ndarray) -> np.ndarray:
+    """Half of each name's bits, changed where names read together would share them."""
+    short = names.astype("uint32")
+    while True:
+        again = np.ones(len(short), bool)
+        again[np.unique(short, return_index=True)[1]] = False
+        if not again.any():
+            return short
+        short[again] += np.uint32(1)
+
+
+_SENT = pa.schema({"part": pa.int64(), "slice": pa.int64(), "sets": pa.binary(), "shingles": pa.binary(), "counts": pa.binary(), "heads": pa.binary()})
+
+
 def shared_shingles(docs: DataFrame, common: np.ndarray, total: int, threshold: int, words: int = WORDS) -> DataFrame:
     """set, size, shared and rare of every set that shares enough shingles to be linked.
 
     ``shared`` are its shingles that other sets have too, as bytes; ``rare`` so
-    many of the rarest that a similar set must have one of them.  Shingles
-    travel as arrays, a row for each pair of tasks.  ``total`` is the number of
-    shingles of all documents.
+    many of the rarest that a similar set must have one of them.  ``total`` is the
+    number of shingles of all documents.
+
+    The sets of texts read together are a slice.  It asks the tasks that count
+    shingles which of its own occur in other sets, with eight bytes for each: half a
+    name of the set, and of the shingle what the task's number doesn't tell.  Their
+    answers meet again by slice.
     """
-    parts, set_parts = 1 + total // TASK_SHINGLES, 1 + total // (5 * TASK_SHINGLES)  # most shingles aren't shared
-    columns = "sets binary, sizes binary, shingles binary, counts binary"
+    parts = 1 + total // TASK_SHINGLES
+    kinds = "part long, slice long, sets binary, shingles binary, counts binary, heads binary"
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in text_slices(batch, SLICE_BYTES):
                 sets = {_name(s): s for s in shingle_sets(part.column("text").to_pylist(), words) if len(s)}
                 if sets:
-                    sizes = np.array([len(s) for s in sets.values()])
-                    shingles = np.concatenate(list(sets.values()))
-                    names = np.repeat(np.array(list(sets), "int64"), sizes)
+                    names, sizes = np.array(list(sets), "int64"), np.array([len(s) for s in sets.values()])
+                    short, shingles = _short_names(names), np.concatenate(list(sets.values()))
                     del sets
-                    known = np.isin(shingles, common)
-                    # A common shingle needs no count: it goes straight to its set's task.
-                    to = np.where(known, -1 - names % set_parts, (shingles % np.uint64(parts)).astype("int64"))
-                    yield pa.RecordBatch.from_pandas(_packed({
-                        "sets": names, "sizes": np.repeat(sizes, sizes).astype("uint32"), "shingles": shingles,
-                        "counts": np.where(known, 1 << 31, 0).astype("uint32")}, to, "part"), preserve_index=False)
-                    del shingles, names, known, to
+                    known, owner = np.isin(shingles, common), np.repeat(short, sizes)
+                    to, code = (shingles % np.uint64(parts)).astype("int64"), (shingles // np.uint64(parts)).astype("uint32")
+                    # Common shingles need no count: they go straight to their slice.
+                    direct = (to[known] << 32 | code[known]).tobytes()
+                    order = np.flatnonzero(~known)[np.argsort(to[~known], kind="stable")]
+                    keys, firsts = np.unique(to[order], return_index=True)
+                    own = [[-1 - number, number, owner[known].tobytes(), direct, np.full(known.sum(), MOST, "uint16").tobytes(),
+                            np.column_stack([short, names, sizes]).astype("int64").tobytes()]]
+                    asked = zip(keys.tolist(), _cut(owner[order], firsts), _cut(code[order], firsts)) if len(keys) else ()
+                    rows = own + [[to, number, names, codes, None, None] for to, names, codes in asked]
+                    yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), _SENT.types)], schema=_SENT)
+                    del shingles, owner, known, to, code, order, rows, own, asked
+                    number += 1
                 free_text_memory()
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        if rows["part"].iat[0] < 0:  # common shingles, for the set's task
-            return rows.assign(part=-1 - rows["part"])
-        names, sizes, shingles = _joined(rows["sets"], "int64"), _joined(rows["sizes"], "uint32"), _joined(rows["shingles"], "uint64")
-        order = np.lexsort((names, shingles))
-        names, sizes, shingles = names[order], sizes[order], shingles[order]
-        new = np.append(True, (shingles[1:] != shingles[:-1]) | (names[1:] != names[:-1]))  # copies of a set count once
-        names, sizes, shingles = names[new], sizes[new], shingles[new]
-        _, which, times = np.unique(shingles, return_inverse=True, return_counts=True)
-        counts = times[which].astype("uint32")
-        keep = counts > 1
-        names = names[keep]
-        return _packed({"sets": names, "sizes": sizes[keep], "shingles": shingles[keep], "counts": counts[keep]}, names % set_parts, "part")
+        part = int(rows["part"].iat[0])
+        if part < 0:
+            return rows
+        sets, codes = _joined(rows["sets"], "uint32"), _joined(rows["shingles"], "uint32")
+        held = np.unique(codes.astype("uint64") << np.uint64(32) | sets) >> np.uint64(32)  # copies of a set count once
+        found, times = np.unique(held, return_counts=True)
+        found, times = found[times > 1].astype("uint32"), np.minimum(times[times > 1], MOST - 1).astype("uint16")
+        place = np.searchsorted(found, codes)
+        keep = place < len(found)
+        keep[keep] = found[place[keep]] == codes[keep]
+        ends = np.cumsum(rows["sets"].map(len).to_numpy() // 4)
+        firsts = np.append(0, np.cumsum(keep)[ends - 1])[:-1]
+        out = pd.DataFrame({"part": part, "slice": rows["slice"], "sets": _cut(sets[keep], firsts), "shingles": _cut(codes[keep], firsts),
+                            "counts": _cut(times[place[keep]], firsts), "heads": None})
+        return out[out["sets"].map(len) > 0]
 
     def select(rows: pd.DataFrame) -> pd.DataFrame:
-        names, sizes, shingles, counts = (_joined(rows[column], kind) for column, kind in (
-            ("sets", "int64"), ("sizes", "uint32"), ("shingles", "uint64"), ("counts", "uint32")))
-        order = np.lexsort((shingles, counts, names))
-        names, sizes, shingles = names[order], sizes[order], shingles[order]
-        new = np.append(True, (shingles[1:] != shingles[:-1]) | (names[1:] != names[:-1]))
-        names, sizes, shingles = names[new], sizes[new], shingles[new]
-        keys, firsts, found = np.unique(names, return_index=True, return_counts=True)
+        rows = rows.sort_values("part")
+        direct, asked = rows["part"] < 0, rows[rows["part"] >= 0]
+        codes = np.repeat(asked["part"].to_numpy("int64") << 32, asked["sets"].map(len).to_numpy("int64") // 4) | _joined(asked["shingles"], "uint32")
+        shingles = np.append(_joined(rows["shingles"][direct], "int64"), codes)
+        sets, counts = _joined(rows["sets"], "uint32"), _joined(rows["counts"], "uint16")
+        heads = {short: (name, size) for short, name, size in _joined(rows["heads"].dropna(), "int64").reshape(-1, 3).tolist()}
+        order = np.lexsort((shingles, counts, sets))
+        sets, shingles = sets[order], shingles[order]
+        keys, firsts, found = np.unique(sets, return_index=True, return_counts=True)
         out = []
-        for key, at, n in zip(keys, firsts, found):
-            size = int(sizes[at])
+        for key, at, n in zip(keys.tolist(), firsts, found):
+            name, size = heads[key]
             least = -(-threshold * size // 100)  # shingles that any similar set must share
             if n >= least:
                 own = shingles[at:at + n]
-                out.append((key, size, np.sort(own).tobytes(), own[:n - least + 1].astype("int64")))
+                out.append((name, size, np.unique(own).tobytes(), own[:n - least + 1]))
         return pd.DataFrame(out, columns=["set", "size", "shared", "rare"])
 
-    sent = docs.mapInArrow(send, f"part long, {columns}")
-    ready = sent.groupBy("part").applyInPandas(count, f"part long, {columns}")
-    return ready.groupBy("part").applyInPandas(select, "set long, size long, shared binary, rare array<long>")
+    answers = docs.mapInArrow(send, kinds).groupBy("part").applyInPandas(count, kinds)
+    selected = answers.groupBy("slice").applyInPandas(select, "set long, size long, shared binary, rare array<long>")
+    return selected.groupBy("set").agg(*(F.first(name).alias(name) for name in ("size", "shared", "rare")))  # of all slices
 
 
 def similar_sets(rows: pd.DataFrame, threshold: int) -> pd.DataFrame:
