@@ -14,10 +14,10 @@ the length of the piece, and the result equals that of the merge procedure.
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -179,11 +179,6 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines()) if token}
 
 
-@lru_cache(maxsize=2)
-def _loaded(lines: bytes) -> ByteBPE:
-    return ByteBPE(parse_ranks(lines))
-
-
 def with_tokens(docs: DataFrame, ranks_file: str, columns: dict[str, pa.DataType],
                 compute: Callable[[ByteBPE, pa.ListArray], list]) -> DataFrame:
     """doc_id and ``columns``, computed by ``compute(bpe, tokens)`` for some texts at a time.
@@ -196,13 +191,15 @@ def with_tokens(docs: DataFrame, ranks_file: str, columns: dict[str, pa.DataType
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(lines)
+        bpe = ByteBPE(parse_ranks(lines))
         for batch in batches:
             for part in text_slices(batch):
                 found = compute(bpe, bpe.encode_all(pc.fill_null(part.column("text"), "")))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, found, columns.values())], ["doc_id", *columns])
                 del found
                 free_text_memory()
+        del bpe  # the worker goes on to other work, which needs the memory
+        gc.collect()
 
     kinds = ", ".join(f"{name} {from_arrow_type(kind).simpleString()}" for name, kind in columns.items())
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, {kinds}")
@@ -225,7 +222,7 @@ def decode_documents(tokens: DataFrame, ranks_file: str) -> DataFrame:
     id_type = tokens.schema["doc_id"].dataType.simpleString()
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = _loaded(lines)
+        bpe = ByteBPE(parse_ranks(lines))
         for batch in batches:
             texts = [bpe.decode([] if ids is None else list(ids)).decode("utf-8", "replace") for ids in batch["tokens"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text": texts})

@@ -21,6 +21,7 @@ from pyarrow import fs, parquet
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from quayside.llm.id_lists import text_slices
 from quayside.llm.scratch import Scratch
 from quayside.llm.word_hashes import free_text_memory, hash_words, mix, slices
 
@@ -189,10 +190,11 @@ def with_perplexity(docs: DataFrame, model: str, keep: list[str], order: int = O
         loaded = None  # held for one task only, as the worker goes on to other work
         for batch in batches:
             loaded = loaded or NgramModel(model, order)
-            texts = [text or "" for text in batch["text"].to_pylist()]
-            found = pa.array(loaded.perplexities(texts), pa.float64(), from_pandas=True)
-            yield pa.RecordBatch.from_arrays([batch[name] for name in keep] + [found], [*keep, "perplexity"])
-        loaded = batch = texts = found = None
+            for part in text_slices(batch, 4 << 20):
+                texts = [text or "" for text in part["text"].to_pylist()]
+                found = pa.array(loaded.perplexities(texts), pa.float64(), from_pandas=True)
+                yield pa.RecordBatch.from_arrays([part[name] for name in keep] + [found], [*keep, "perplexity"])
+        loaded = batch = part = texts = found = None
         free_text_memory()
 
     return docs.mapInArrow(score, schema)
