@@ -18,6 +18,7 @@ import gc
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -179,19 +180,26 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines()) if token}
 
 
+@lru_cache(maxsize=1)
+def _kept(lines: bytes) -> ByteBPE:
+    return ByteBPE(parse_ranks(lines))
+
+
 def with_tokens(docs: DataFrame, ranks_file: str, columns: dict[str, pa.DataType],
-                compute: Callable[[ByteBPE, pa.ListArray], list]) -> DataFrame:
+                compute: Callable[[ByteBPE, pa.ListArray], list], keep_encoder: bool = False) -> DataFrame:
     """doc_id and ``columns``, computed by ``compute(bpe, tokens)`` for some texts at a time.
 
     The rank file (under 1 MB) is read where the job is submitted and sent along.  A
-    task never holds the tokens of a whole batch.
+    task never holds the tokens of a whole batch.  With ``keep_encoder``, workers keep
+    what they remember (about 150 MB) for their next tasks, which is faster, but leaves
+    less memory for other steps of the same application.
     """
     with open(ranks_file, "rb") as file:
         lines = file.read()
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBPE(parse_ranks(lines))
+        bpe = _kept(lines) if keep_encoder else ByteBPE(parse_ranks(lines))
         for batch in batches:
             for part in text_slices(batch):
                 found = compute(bpe, bpe.encode_all(pc.fill_null(part.column("text"), "")))
@@ -242,7 +250,7 @@ def token_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
         return [list(map(len, own)), [hashlib.sha256(" ".join(map(str, part)).encode()).hexdigest() for part in own],
                 [hashlib.sha256(bpe.decode(part)).hexdigest() for part in own]]
 
-    return with_tokens(docs, ranks_file, {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}, digests)
+    return with_tokens(docs, ranks_file, {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}, digests, keep_encoder=True)
 
 
 def token_digests_job(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
