@@ -46,19 +46,26 @@ def checked_lines(items: DataFrame, orders: DataFrame, variants: DataFrame, prod
             .withColumn("missing", F.nullif(F.concat_ws(",", *absent), F.lit(""))).drop("has_variant", "has_product", "has_order"))
 
 
-def spread_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def spread_revenue(lines: DataFrame, orders: DataFrame, *more: str) -> DataFrame:
     """Lines with their order's state and ``revenue``, their part of the order's total.
 
     Revenue is null when the order has no total or its lines add up to 0 (or are all
     null).  The lines' sums meet the orders first, so an order with very many lines
-    sends one sum per task.
+    sends one sum per task.  ``more`` names further columns of the lines to keep.
     """
     sums = lines.groupBy("order_id").agg(F.sum("line_total").alias("lines_total"))
     head = orders.select(F.col("id").alias("order_id"), "customer_id", "channel", "status", as_date("placed_at").alias("day"), "total").join(sums, "order_id")
     part = F.try_divide(F.col("total").cast("double") * F.col("line_total").cast("double"), F.col("lines_total").cast("double"))
     return lines.join(head, "order_id").select(
         "line_id", "order_id", "customer_id", "channel", "status", "day", "product_id", "product_name", "category_id",
-        "quantity", "line_total", part.alias("revenue"))
+        "quantity", "line_total", part.alias("revenue"), *more)
+
+
+def current_sales(tables: RetailTables, *more: str) -> DataFrame:
+    """The rows of the sales table, computed from the exports without publishing anything."""
+    orders = merge_order_feed(tables.orders, tables.revisions)
+    lines = checked_lines(tables.items, orders, tables.variants, tables.products)
+    return spread_revenue(lines.where("missing is null"), orders, *more)
 
 
 def build_sales_tables(spark: SparkSession, orders: DataFrame, items: DataFrame, variants: DataFrame, products: DataFrame,

@@ -28,6 +28,14 @@ def publish(spark: SparkSession, target: str, run_id: str, run_folder: str) -> N
     marker.coalesce(1).write.mode("errorifexists").json(f"{target.rstrip('/')}/_published/{run_id}")
 
 
+def publish_table(spark: SparkSession, target: str, name: str, table: DataFrame) -> DataFrame:
+    """Write one table as a run of its own, publish it and return it as stored."""
+    run_id, run = new_run(target)
+    table.write.parquet(table_path(run, name))
+    publish(spark, target, run_id, run)
+    return spark.read.parquet(table_path(run, name))
+
+
 def latest_run(spark: SparkSession, target: str) -> str | None:
     """Folder of the latest published run, or None when nothing is published."""
     try:
