@@ -21,14 +21,17 @@ BUCKETS = 1 << 16
 TRAIN_DOCS = 2000
 STEPS = 12
 
-# Letters stay, all else in the basic plane is one separator.
+# Letters stay, all else is one separator.  Characters above the basic plane are too many for a table and rare.
 _LETTERS = np.array([code if chr(code).isalpha() else 32 for code in range(1 << 16)], "uint32")
 
 
 def trigrams(text: str) -> np.ndarray:
     """Hashed classes of the text's letter trigrams, words being set apart by one blank."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), "<u4")
+    high = codes[codes >= 1 << 16]
     codes = np.where(codes < 1 << 16, _LETTERS[codes & 0xFFFF], codes)
+    if len(high):
+        codes = np.where(np.isin(codes, [code for code in np.unique(high) if not chr(code).isalpha()]), np.uint32(32), codes)
     codes = codes[(codes != 32) | np.append(True, codes[:-1] != 32)]
     if len(codes) < 3:
         return np.zeros(0, "uint16")
@@ -59,8 +62,9 @@ def train(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> tuple[list[str], np.
     """
     labelled = docs.where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("of"))
+    of = sizes.agg(F.map_from_entries(F.collect_list(F.struct("lang", "of")))).scalar()  # an entry a language; no text is moved
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.join(sizes, "lang").where(chance * F.col("of") < train_docs)
+    sample = labelled.withColumn("of", of).where(chance * F.col("of")[F.col("lang")] < train_docs)
     counts = count_trigrams(sample).toPandas()  # at most BUCKETS rows a language
     langs = sorted(counts["lang"].unique())
     table = np.full((len(langs), BUCKETS), 0.5)
