@@ -138,8 +138,14 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     dropped = scratch.store(places.groupBy("key").agg(F.collect_set("place").alias("places")), "dropped")
     scratch.remove("recurring", "passages", "shared")
     rows = docs.select(F.struct("*").alias("doc"), key).join(dropped, "key", "left")
-    left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, place: (
-        (F.length(F.trim(line)) == 0) | ~F.array_contains("places", place))), "\n")
+
+    def stay(lines: Column) -> Column:
+        """Lines whose places aren't dropped, found by hashing: the time grows with the lines, not with their square."""
+        gone = F.filter("places", lambda place: F.length(F.trim(F.get(lines, place))) > 0)
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda place: F.get(lines, place))
+
+    # The lines are bound to a lambda variable, so a text is split only once.
+    left = F.array_join(F.transform(F.array(F.split("doc.text", "\n")), stay)[0], "\n")
     text = F.when(F.col("places").isNull(), F.col("doc.text")).otherwise(F.when(left.rlike("[^ \n]"), left).otherwise(""))
     return rows.select(*(text.alias(name) if name == "text" else F.col("doc")[name].alias(name) for name in docs.columns))
 
