@@ -1,9 +1,10 @@
 """Benchmark passages in training text, found with a positional inverted index.
 
 The index holds where each term occurs in the corpus: one row per term, text
-and position.  A passage is looked up by its rarest terms only.  Their postings
-are shifted by the term's place in the passage, so postings that agree point to
-the same start; there the passage is compared word by word.
+and position.  A passage is looked up by the two rarest terms of every window.  Their
+postings are shifted by the term's place in the passage and intersected: only where
+two terms agree on where the passage starts is it compared word by word.  Texts that have
+all rare terms of a passage at about the right distances are near matches.
 
 All steps are DataFrame operations.  The corpus is joined with the passages'
 terms, which Spark broadcasts when their measured size allows it and shuffles
@@ -22,6 +23,8 @@ from quayside.llm.scratch import Scratch
 WINDOW_WORDS = 13
 #: A text is contaminated if at least one in so many of its words is copied.
 CONTAMINATED_PART = 20
+#: How many words a passage's rare terms may be out of place in a near match.
+SLACK = 3
 
 
 def words(text: Column) -> Column:
@@ -57,26 +60,27 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def rarest_terms(found: DataFrame, counts: DataFrame, window: int) -> DataFrame:
-    """item, term and offset of the rarest term in every window of the passages."""
+    """item, term and offset of the two rarest terms in every window of the passages, and whether the item has one word only."""
     placed = found.select("item", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")).join(counts, "term")
     first = F.greatest(F.lit(0), F.col("offset") - window + 1)
     last = F.least("offset", F.greatest(F.lit(0), F.col("length") - window))
     return (placed.withColumn("start", F.explode(F.sequence(first, last)))
-            .groupBy("item", "start").agg(F.min(F.struct("n", "term", "offset")).alias("rarest"))
-            .select("item", "rarest.term", "rarest.offset").distinct())
+            .groupBy("item", "start", (F.col("length") == 1).alias("alone")).agg(F.array_sort(F.collect_list(F.struct("n", "term", "offset"))).alias("terms"))
+            .select("item", "alone", F.explode(F.slice("terms", 1, 2)).alias("rare")).select("item", "rare.term", "rare.offset", "alone").distinct())
 
 
 def starts(index: DataFrame, rare: DataFrame) -> DataFrame:
-    """key, item, start and agreeing: the postings of an item's rare terms, moved to where the item would start."""
+    """key, item and start: where two of an item's rare terms, moved to where the item would start, agree."""
     return (index.join(rare, "term").groupBy("key", "item", (F.col("position") - F.col("offset")).alias("start"))
-            .agg(F.count(F.lit(1)).alias("agreeing")))
+            .agg(F.min("offset").alias("low"), F.max("offset").alias("high"), F.max("alone").alias("alone"))
+            .where("alone or low < high").select("key", "item", "start"))
 
 
 def proximity_matches(index: DataFrame, rare: DataFrame, slack: int) -> DataFrame:
     """key and item of texts that have all rare terms of an item, each at most ``slack`` words out of place."""
     near = Window.partitionBy("key", "item").orderBy("start").rangeBetween(0, slack)
     needed = rare.groupBy("item").agg(F.count(F.lit(1)).alias("needed"))
-    shifted = index.join(rare, "term").select("key", "item", "offset", (F.col("position") - F.col("offset")).alias("start"))
+    shifted = index.join(rare, "term").select("key", "item", "offset", (F.col("position") - F.col("offset")).alias("start")).distinct()
     return (shifted.withColumn("met", F.size(F.collect_set("offset").over(near))).join(needed, "item")
             .where(F.col("met") == F.col("needed")).select("key", "item").distinct())
 
@@ -111,8 +115,12 @@ def phrase_matches(docs: DataFrame, found: DataFrame, at: DataFrame, window: int
         F.array_sort(F.array_distinct(F.array_compact("hits.item_id"))).alias("item_ids"))
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The texts (by key) of ``docs`` that hold a window of a text in ``items``; see phrase_matches."""
+def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slack: int | None = None) -> DataFrame:
+    """The texts (by key) of ``docs`` that hold a window of a text in ``items``; see phrase_matches.
+
+    With ``slack``, texts with near matches have a row, too, and n_near is the number of
+    items that they match nearly or exactly as a whole.
+    """
     scratch = Scratch(docs.sparkSession, "postings")
     docs = docs.select("text")
     found = scratch.store(passages(items), "passages")
@@ -120,31 +128,37 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     rare = scratch.store(rarest_terms(found, term_counts(docs, terms), window), "rare")
     index = scratch.store(postings(docs, rare.select("term").distinct()), "index")
     matches = scratch.store(phrase_matches(docs, found, starts(index, rare), window), "matches")
+    if slack is not None:
+        near = proximity_matches(index, rare, slack).groupBy("key").agg(F.count(F.lit(1)).alias("n_near"))
+        matches = matches.join(scratch.store(near, "near"), "key", "full")
     scratch.remove("passages", "terms", "rare", "index")
     return matches
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """doc_id, n_words, n_hit, n_items, items_sha256 and contaminated of every row of ``docs``.
+    """doc_id, n_words, n_hit, n_items, items_sha256, contaminated and n_near of every row of ``docs``.
 
     A word is hit if it lies in an occurrence of ``window`` consecutive words of
     an item; an item with fewer words must occur whole.  items_sha256 covers the
     item_ids, sorted as strings and joined by commas.  A row is contaminated if
-    at least one in CONTAMINATED_PART of its words is hit.
+    at least one in CONTAMINATED_PART of its words is hit.  n_near counts the items
+    whose rare terms all occur within SLACK words of their places, changed words
+    in between aside; it has no say in what is contaminated.
 
     Null and empty texts have no words and are clean, as all texts are if there
     are no items.  The result depends on the text alone, so repeated rows agree
     and null identifiers are kept.  An item without identifier hits but isn't
     listed.  Other columns are ignored.
     """
-    matches = find_passages(docs, items, window).drop("n_words")
+    matches = find_passages(docs, items, window, SLACK).drop("n_words")
     rows = docs.select("doc_id", text_key(F.col("text")).alias("key"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     ids = F.coalesce("item_ids", F.array().cast("array<string>"))
     return rows.join(matches, "key", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", ids).cast("binary"), 256).alias("items_sha256"),
-        ((n_hit > 0) & (CONTAMINATED_PART * n_hit >= F.col("n_words"))).alias("contaminated"))
+        ((n_hit > 0) & (CONTAMINATED_PART * n_hit >= F.col("n_words"))).alias("contaminated"),
+        F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

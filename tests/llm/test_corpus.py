@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -119,13 +120,29 @@ def test_benchmark_passages(spark, docs, empty, texts):
             found |= {item_id} if at and item_id else set()
         digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
         expected.append((row.doc_id, len(own), len(hit), len(found), digest, bool(hit) and 20 * len(hit) >= len(own)))
-    assert rows(decontamination.contamination(docs, items)) == sorted(expected, key=repr)
+    assert rows(decontamination.contamination(docs, items).drop("n_near")) == sorted(expected, key=repr)
     kept = decontamination.drop_contaminated(docs, items)
     assert kept.columns == docs.columns and kept.count() == sum(not row[-1] for row in expected)
     assert rows(decontamination.contamination(empty, items)) == []
     assert not any(r.contaminated for r in decontamination.contamination(docs, items.limit(0)).collect())
 
 
+def test_changed_passages_are_near(spark):
+    passage = prose(70, 30).split()
+    changed = passage[:15] + ["other"] + passage[15:]
+    table = [(1, " ".join(passage)), (2, " ".join(changed)), (3, " ".join(changed)), (4, " ".join(sorted(passage))), (5, None)]
+    found = decontamination.contamination(spark.createDataFrame(table, "doc_id long, text string"),
+                                          spark.createDataFrame([("q", " ".join(passage))], "item_id string, text string"))
+    assert rows(found, "doc_id", "n_near") == [(1, 1), (2, 1), (3, 1), (4, 0), (5, 0)]
+
+
+def test_copies_are_no_agreement(spark):
+    docs = spark.createDataFrame([(i, "red a b") for i in range(3)] + [(4, "red green")], "doc_id long, text string")
+    rare = spark.createDataFrame([(7, "red", 0, False), (7, "green", 1, False)], "item long, term string, offset int, alone boolean")
+    found = decontamination.starts(decontamination.postings(docs, rare.select("term").distinct()), rare)
+    assert rows(found, "item", "start") == [(7, 0)]
+
+
 def test_proximity_matches(spark):
     docs = spark.createDataFrame([(1, "red extra green blue"), (2, "red a b c d e green blue"), (3, "green")], "doc_id long, text string")
     rare = spark.createDataFrame([(7, "red", 0), (7, "green", 1)], "item long, term string, offset int")
@@ -212,13 +229,29 @@ def test_web_archive(spark, tmp_path):
     assert rows(one, "page_id") == [(0,), (2,)]
 
 
+def test_archive_of_odd_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archive, "READ_BYTES", 2000)
+    big = (1 << 60) + 1  # no float holds it
+    table = [(None, "u", "same"), (None, None, "own"), (big, "u", "same"), (big - 2, "u", "same"), (5, "u", "twice"), (5, "u", "twice")]
+    table += [(100 + i, "http://hot.example/", f"page {i}") for i in range(3000)]
+    pages = spark.createDataFrame(table, "page_id long, url string, html string")
+    web_archive.write_archives(pages, f"{tmp_path}/web")
+    found = web_archive.find_captures(pages, f"{tmp_path}/web")
+    assert found.rdd.getNumPartitions() > 50  # one URL's captures are read by many tasks
+    odd = rows(found.where("page_id is null or page_id < 100 or page_id > 10000"), "page_id", "record_type", "refers_to")
+    assert odd == sorted([(None, "revisit", big), (None, "response", None), (big, "response", None), (big - 2, "revisit", big)] + [(5, "response", None)] * 2, key=repr)
+    assert found.where("page_id between 100 and 10000").select("page_id").distinct().count() == 3000
+    web_archive.write_archives(pages.limit(0), f"{tmp_path}/none")
+    assert web_archive.find_captures(pages, f"{tmp_path}/none").count() == 0
+
+
 def test_languages(spark, empty):
     kinds = {"aa": "abcde", "bb": "vwxyz"}
     learn = spark.createDataFrame([(i, prose(i, 60, kinds[lang]), lang) for i in range(40) for lang in kinds], "doc_id long, text string, lang string")
     model = language_mix.train(learn)
-    tried = [(1, prose(100, 50, "abcde")), (2, prose(101, 50, "vwxyz")), (3, None), (4, "12 !"), (None, prose(102, 60, "abcde") + " " + prose(103, 30, "vwxyz"))]
+    tried = [(1, prose(100, 50, "abcde")), (2, prose(101, 50, "vwxyz")), (3, None), (4, "12 !"), (5, "👍 👍👍👍!"), (None, prose(102, 60, "abcde") + " " + prose(103, 30, "vwxyz"))]
     found = {r.doc_id: r for r in language_mix.predict_languages(spark.createDataFrame(tried, "doc_id long, text string"), model).collect()}
-    assert [found[i].lang_pred for i in (1, 2, 3, 4)] == ["aa", "bb", "und", "und"]
+    assert [found[i].lang_pred for i in (1, 2, 3, 4, 5)] == ["aa", "bb", "und", "und", "und"]
     assert found[1].score > 0.95 and found[3].score == 0
     assert found[None].languages == ["aa", "bb"] and abs(found[None].score - 2 / 3) < 0.1
     assert language_mix.train(empty)[0] == []
@@ -238,6 +271,17 @@ def test_repeated_lines(spark, empty):
     assert rows(line_templates.drop_recurring_lines(empty)) == []
 
 
+def test_time_grows_with_the_lines(spark):
+    def seconds(lines):
+        text = "\n".join(f"{prose(i % 50, 6)} {i}" for i in range(lines))
+        docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+        begin = time.monotonic()
+        assert [r.text for r in line_templates.drop_recurring_lines(docs).orderBy("doc_id").collect()] == [text, ""]
+        return time.monotonic() - begin
+    seconds(100)
+    assert seconds(80_000) < 8 * seconds(20_000)
+
+
 def test_repeated_passages_of_short_lines(spark):
     lines = [prose(300 + i, 1 + i % 7) for i in range(30)]
     copy = "\n".join(lines[:9]) + "\n\n" + "\n".join(lines[9:]) + "\n"
