@@ -168,10 +168,10 @@ def locate_captures(urls: DataFrame, target: str) -> DataFrame:
         firsts, places = directory["first_key"].tolist(), directory[["file", "at", "size"]].values.tolist()
         read, block, captures = _reader(system, f"{path}/index"), -1, []
         for batch in batches:
+            found = []
             for key in batch["key"]:
                 # The key's first capture may be in the block before the first that starts with it.
                 at = max(0, bisect.bisect_left(firsts, key) - 1)
-                found = []
                 while at < len(firsts) and firsts[at] <= key:
                     if at != block:  # keys come sorted, so each block is read once
                         block, captures = at, json.loads(gzip.decompress(read(*places[at])))
@@ -182,7 +182,7 @@ def locate_captures(urls: DataFrame, target: str) -> DataFrame:
                         yield pd.DataFrame(found, columns=["file", "at", "size"])
                         found = []
                     at += 1
-                yield pd.DataFrame(found, columns=["file", "at", "size"])
+            yield pd.DataFrame(found, columns=["file", "at", "size"])
 
     return urls.select(_url_keys("url").alias("key")).distinct().repartitionByRange("key").sortWithinPartitions("key").mapInPandas(
         locate, "file string, at long, size long")
