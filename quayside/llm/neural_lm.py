@@ -9,6 +9,9 @@ The most frequent words are classes of their own, all others share one.  From
 the classes of the words before, the neural model gives every class a
 probability: a batch of contexts is multiplied with all class vectors and
 normalised.  Within the shared class a word has its share of the counts.
+
+The model learns from every word of the training documents.  In each round
+every task improves a copy on its own blocks, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -24,13 +27,13 @@ from quayside.llm.language_mix import held_out
 from quayside.llm.word_hashes import hash_words, slices
 from quayside.session import fresh_folder
 
-CLASSES = 256
+CLASSES = 384
 CONTEXT = 5
 WIDTH = 16
-#: About so many words of the training documents teach the neural model.
-TRAIN_WORDS = 2_000_000
-PARTS, ROUNDS, NOISE, BATCH = 4, 3, 32, 512
+ROUNDS, NOISE, BATCH = 2, 32, 1024
 BLOCK_CHARS = 8 << 20
+#: Texts are learned from and scored together until they have so many words; a longer text comes alone.
+SLICE_WORDS = 1 << 19
 #: The token that ends every text.
 END = np.uint64(1)
 
@@ -101,6 +104,17 @@ def count_words(blocks: DataFrame, parts: int) -> DataFrame:
                 count, "block string, place binary, counts binary, n long, types long, top array<struct<word long, n long>>"))
 
 
+def sum_rows(keys: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """For each key below ``size`` the sum of its rows; a row has one key or several in turn."""
+    keys = keys.astype("uint16")  # short integers sort ten times as fast
+    order = np.argsort(keys, kind="stable")
+    found = keys[order]
+    starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+    sums = np.zeros((size, rows.shape[1]), "float32")
+    sums[found[starts]] = np.add.reduceat(rows.take(order // (len(keys) // len(rows)), 0), starts)
+    return sums
+
+
 class LogBilinear:
     """Class vectors, context vectors with a weight for each place, and a bias."""
 
@@ -110,46 +124,48 @@ class LogBilinear:
         self.noise = np.maximum(frequency, 1e-9) / np.maximum(frequency, 1e-9).sum()
         self.values = [draw.normal(0, 0.1, (size, WIDTH)).astype("float32"), draw.normal(0, 0.1, (size, WIDTH)).astype("float32"),
                        np.full((CONTEXT, WIDTH), 1 / CONTEXT, "float32"), np.log(self.noise).astype("float32")]
+        self.squares = [np.full_like(values, 1e-3) for values in self.values]
 
     def predict(self, context: np.ndarray) -> np.ndarray:
         """The vector expected after each context (a row of classes, the nearest first)."""
         _, inputs, weights, _ = self.values
-        return np.einsum("npw,pw->nw", inputs[context], weights)
+        return sum((inputs * weight).take(classes, 0) for weight, classes in zip(weights, context.T))
 
     def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
         """log10 probability of each target class, normalised over all classes."""
         out = np.empty(len(target), "float32")
-        for first in range(0, len(target), 1 << 14):
-            part = slice(first, first + (1 << 14))
-            scores = self.predict(context[part]) @ self.values[0].T + self.values[3]
+        outputs, _, _, bias = self.values
+        ones = np.ones(len(bias), "float32")
+        for first in range(0, len(target), BATCH):
+            part = slice(first, first + BATCH)
+            scores = self.predict(context[part]) @ outputs.T
+            scores += bias
             own = scores[np.arange(len(scores)), target[part]]
-            out[part] = own - np.log(np.exp(scores, out=scores).sum(1))
+            out[part] = own - np.log(np.exp(scores, out=scores) @ ones)
         return out / np.float32(np.log(10))
 
-    def learn(self, context: np.ndarray, target: np.ndarray, seed: int, rate: float = 0.1) -> None:
+    def learn(self, context: np.ndarray, target: np.ndarray, seed: int | list[int], rate: float = 0.1) -> None:
         """One pass of noise-contrastive estimation: tell true words from ones drawn by frequency."""
         draw = np.random.default_rng(seed)
         outputs, inputs, weights, bias = self.values
-        sums = [np.full_like(values, 1e-3) for values in self.values]
+        size = len(bias)
         log_noise = np.log(NOISE * self.noise).astype("float32")
         order = draw.permutation(len(target))
-        for first in range(0, len(order), BATCH):
+        drawn = draw.choice(size, (len(order) // BATCH + 1, NOISE), p=self.noise)
+        for first, noise in zip(range(0, len(order), BATCH), drawn):
             at = order[first:first + BATCH]
             words, true = context[at], target[at]
-            noise = draw.choice(len(self.noise), NOISE, p=self.noise)
-            vectors = inputs[words]
-            expected = np.einsum("npw,pw->nw", vectors, weights)
-            miss = 1 / (1 + np.exp(np.einsum("nw,nw->n", expected, outputs[true]) + bias[true] - log_noise[true]))
-            taken = -1 / (1 + np.exp(-(expected @ outputs[noise].T + bias[noise] - log_noise[noise])))
-            slope = miss[:, None] * outputs[true] + taken @ outputs[noise]
-            steps = [np.zeros_like(values) for values in self.values]
-            np.add.at(steps[0], true, miss[:, None] * expected)
+            expected, own, other = self.predict(words), outputs[true], outputs[noise]
+            miss = 1 / (1 + np.exp(np.einsum("nw,nw->n", expected, own) + bias[true] - log_noise[true]))
+            taken = -1 / (1 + np.exp(-(expected @ other.T + bias[noise] - log_noise[noise])))
+            own *= miss[:, None]
+            own += taken @ other  # now the slope of each expected vector
+            by_place = sum_rows((words + np.arange(CONTEXT) * size).ravel(), own, CONTEXT * size).reshape(CONTEXT, size, WIDTH)
+            steps = [sum_rows(true, miss[:, None] * expected, size), np.einsum("pkw,pw->kw", by_place, weights),
+                     np.einsum("pkw,kw->pw", by_place, inputs), np.bincount(true, miss, size).astype("float32")]
             np.add.at(steps[0], noise, taken.T @ expected)
-            np.add.at(steps[1], words, slope[:, None, :] * weights)
-            steps[2] += np.einsum("npw,nw->pw", vectors, slope)
-            np.add.at(steps[3], true, miss)
             np.add.at(steps[3], noise, taken.sum(0))
-            for values, step, total in zip(self.values, steps, sums):
+            for values, step, total in zip(self.values, steps, self.squares):
                 step /= len(at) ** 0.5
                 total += step * step
                 values += rate * step / np.sqrt(total)
@@ -161,37 +177,43 @@ def contexts(classes: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
     return np.stack([np.where(place >= back, np.roll(classes, back), end) for back in range(1, CONTEXT + 1)], 1)
 
 
-def train(blocks: DataFrame, top: np.ndarray, frequency: np.ndarray, share: float, folder: str) -> LogBilinear:
-    """Train on a share of the training documents; each round averages models that parts have improved."""
-    spark, model = blocks.sparkSession, LogBilinear(frequency)
+def word_slices(sizes: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Ranges of texts that together have about ``SLICE_WORDS`` words, and the ranges of their words."""
+    ends = np.cumsum(sizes)
+    first = start = 0
+    while first < len(sizes):
+        last = max(first + 1, int(np.searchsorted(ends, start + SLICE_WORDS, "right")))
+        yield slice(first, last), slice(start, int(ends[last - 1]))
+        first, start = last, int(ends[last - 1])
 
-    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                classes = to_classes(np.frombuffer(row.words, "uint64"), top)[np.frombuffer(row.tokens, "uint32")]
-                chosen = np.random.default_rng(len(classes)).random(len(row.sizes)) < share
-                texts = np.split(classes.astype("uint16"), np.cumsum(row.sizes)[:-1])
-                yield pd.DataFrame({"classes": [t.tobytes() for t, ok, yes in zip(texts, row.learn, chosen) if ok and yes]})
-
-    blocks.select("sizes", "learn", "words", "tokens").mapInPandas(sample, "classes binary").withColumn(
-        "part", F.pmod(F.xxhash64("classes"), F.lit(PARTS))).write.parquet(f"{folder}/sample")
-    texts = spark.read.parquet(f"{folder}/sample")
+
+def train(blocks: DataFrame, top: np.ndarray, frequency: np.ndarray) -> LogBilinear:
+    """Train on all training documents; each round averages the models that tasks have improved, by their words."""
+    model = LogBilinear(frequency)
     end = int(to_classes(np.array([END]), top)[0])
     for turn in range(ROUNDS):
-        def improve(rows: pd.DataFrame) -> pd.DataFrame:
-            own = LogBilinear(frequency)
+        def improve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            own, learned = LogBilinear(frequency), 0
             own.values = [values.copy() for values in model.values]
-            classes = [np.frombuffer(text, "uint16") for text in rows["classes"]]
-            joined = np.concatenate(classes).astype("int64")
-            own.learn(contexts(joined, np.array([len(text) for text in classes]), end), joined, turn)
-            return pd.DataFrame({"values": [b"".join(values.tobytes() for values in own.values)]})
-
-        found = [np.frombuffer(row[0], "float32") for row in texts.groupBy("part").applyInPandas(improve, "values binary").collect()]
-        if found:
-            mean, at = np.mean(found, 0), 0
-            for i, values in enumerate(model.values):
-                model.values[i] = mean[at:at + values.size].reshape(values.shape).astype("float32")
-                at += values.size
+            for batch in batches:
+                for row in batch.itertuples():
+                    learn, sizes = np.array(row.learn, bool), np.asarray(row.sizes)
+                    tokens = np.frombuffer(row.tokens, "uint32")[np.repeat(learn, sizes)]
+                    classes, sizes = to_classes(np.frombuffer(row.words, "uint64"), top)[tokens], sizes[learn]
+                    for texts, words in word_slices(sizes):
+                        part = classes[words]  # its sum in the seed gives each part other noise
+                        own.learn(contexts(part, sizes[texts], end), part, [turn, int(part.sum())], 0.1 / (turn + 1))
+                    learned += len(classes)
+            if learned:
+                values = np.concatenate([values.ravel() for values in own.values]).astype("float64")
+                yield pd.DataFrame({"place": np.arange(len(values)), "value": values * learned, "words": learned})
+
+        mean = (blocks.select("sizes", "learn", "words", "tokens").mapInPandas(improve, "place int, value double, words long")
+                .groupBy("place").agg((F.sum("value") / F.sum("words")).alias("value")).toPandas())
+        if len(mean):
+            cuts = np.cumsum([values.size for values in model.values])[:-1]
+            found = np.split(mean.sort_values("place")["value"].to_numpy("float32"), cuts)
+            model.values = [new.reshape(old.shape) for new, old in zip(found, model.values)]
     return model
 
 
@@ -203,13 +225,14 @@ def to_classes(words: np.ndarray, top: np.ndarray) -> np.ndarray:
     return np.where(top[at] == words, at + 1, 0)
 
 
-def score_texts(docs: DataFrame, train_words: int = TRAIN_WORDS) -> DataFrame:
+def score_texts(docs: DataFrame) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score of every row.
 
     ``docs`` has doc_id, text and learn; documents with ``learn`` false are held
-    out.  Scores are log10 probabilities of the whole text: base_score by counts
-    alone (one added to each), score by the model.  A null or empty text is its
-    end alone.  Repeated rows and null identifiers stay, and each counts.
+    out, all others teach both the counts and the model.  Scores are log10
+    probabilities of the whole text: base_score by counts alone (one added to
+    each), score by the model.  A null or empty text is its end alone.  Repeated
+    rows and null identifiers stay, and each counts.
     Without training documents both scores only know unseen words.
     """
     spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "neural-lm")
@@ -223,7 +246,7 @@ def score_texts(docs: DataFrame, train_words: int = TRAIN_WORDS) -> DataFrame:
     by_word = sorted((int(np.int64(row["word"]).astype("uint64")), row["n"]) for row in frequent)
     top, top_counts = np.array([w for w, _ in by_word], "uint64"), np.array([n for _, n in by_word], "float64")
     rest = total - top_counts.sum()
-    model = train(blocks, top, np.append(rest + 1, top_counts), min(1.0, train_words / max(1, total)), folder)
+    model = train(blocks, top, np.append(rest + 1, top_counts))
     end = int(to_classes(np.array([END]), top)[0])
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -241,14 +264,10 @@ def score_texts(docs: DataFrame, train_words: int = TRAIN_WORDS) -> DataFrame:
                 sums = {"n_known": np.add.reduceat((seen > 0)[tokens].astype("int64"), starts),
                         "base_score": np.add.reduceat(base[tokens], starts)}
                 own = np.empty(len(sizes))
-                first = 0
-                while first < len(sizes):  # as many texts at once as make half a million words
-                    last = max(first + 1, int(np.searchsorted(starts, starts[first] + (1 << 19))))
-                    part = tokens[starts[first]:starts[last - 1] + sizes[last - 1]]
-                    kinds = classes[part]
-                    logs = model.log_probabilities(contexts(kinds, sizes[first:last], end), kinds) + inside[part]
-                    own[first:last] = np.add.reduceat(logs, starts[first:last] - starts[first])
-                    first = last
+                for texts, part in word_slices(sizes):
+                    kinds = classes[tokens[part]]
+                    logs = model.log_probabilities(contexts(kinds, sizes[texts], end), kinds) + inside[tokens[part]]
+                    own[texts] = np.add.reduceat(logs, starts[texts] - part.start)
                 yield pd.DataFrame({"doc_id": pd.Series(list(row.ids), dtype=object), "held_out": ~np.array(row.learn, bool),
                                     "n_tokens": sizes, "train_tokens": total, "score": own, **sums})[columns]
 

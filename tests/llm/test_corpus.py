@@ -356,6 +356,16 @@ def test_neural_model_learns_what_follows():
     assert sum(10 ** x for x in every) == pytest.approx(1, abs=1e-4)
 
 
+def test_neural_model_learns_from_every_training_text(spark):
+    # Made-up texts of three million words: each repeats two words of its own, so either foretells the other.
+    pairs = spark.range(0, 8, 1, 1).select(
+        F.col("id").alias("doc_id"), F.expr("repeat(concat('a', id, ' b', id, ' '), 190000)").alias("text"), F.lit(True).alias("learn"))
+    found = neural_lm.score_texts(pairs).select("doc_id", (F.col("score") / F.col("n_tokens")).alias("mean"),
+                                                (F.col("base_score") / F.col("n_tokens")).alias("base")).collect()
+    assert len(found) == 8
+    assert all(r.mean > r.base / 4 for r in found), found
+
+
 def test_held_out_follows_the_checksum(spark):
     ids = spark.range(50).withColumnRenamed("id", "doc_id").select("doc_id", language_mix.held_out(7, 2).alias("out"))
     assert rows(ids) == sorted(((i, zlib.crc32(str(i).encode()) % 7 == 2) for i in range(50)), key=repr)
